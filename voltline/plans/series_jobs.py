@@ -142,3 +142,85 @@ def holidays_in_range(spark: SparkSession, data_dir: str, date_from=None, date_t
     series = S.filter_local_dates(load_hourly_series(spark, data_dir), date_from, date_to)
     return cal.holidays_in_range(series)
 
+
+
+# Reference SQL (DuckDB) for the series jobs, over views named after the landed tables.
+# Instants are compared as UTC wall times.
+HOURLY_CTE = """
+WITH r AS (
+    SELECT series_id, timezone('UTC', ts) AS ts, published_at,
+           CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+    FROM load_readings),
+versions AS (
+    SELECT *, row_number() OVER (PARTITION BY series_id, ts ORDER BY published_at DESC) AS rn,
+           count(DISTINCT published_at) OVER (PARTITION BY series_id, ts) AS versions
+    FROM r),
+kept AS (SELECT series_id, ts, value, published_at, versions FROM versions WHERE rn = 1),
+hourly AS (
+    SELECT series_id, date_trunc('hour', ts) AS ts, avg(value) AS y,
+           count(value) AS n_values, count(*) AS n_readings
+    FROM kept GROUP BY ALL),
+bounds AS (
+    SELECT series_id, min(ts) AS t0, max(ts) AS t1, max(ts) FILTER (WHERE y IS NOT NULL) AS tv
+    FROM hourly GROUP BY ALL),
+full_grid AS (
+    SELECT series_id, unnest(generate_series(t0, t1, INTERVAL 1 HOUR)) AS ts FROM bounds),
+series AS (
+    SELECT g.series_id, g.ts, h.y
+    FROM full_grid g JOIN bounds b USING (series_id) LEFT JOIN hourly h USING (series_id, ts)
+    WHERE b.tv IS NULL OR g.ts <= b.tv),
+filled AS (
+    SELECT *, last_value(y IGNORE NULLS) OVER w AS y_filled,
+           last_value(CASE WHEN y IS NOT NULL THEN ts END IGNORE NULLS) OVER w AS source_ts
+    FROM series
+    WINDOW w AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+HOURLY_SERIES_SQL = HOURLY_CTE + "SELECT series_id, ts, y FROM series"
+
+LATEST_READINGS_SQL = HOURLY_CTE + "SELECT series_id, ts, value, timezone('UTC', published_at) AS published_at, versions FROM kept"
+
+HOURLY_MEANS_SQL = HOURLY_CTE + "SELECT series_id, ts, y, n_values, n_readings FROM hourly"
+
+HOURLY_GRID_SQL = HOURLY_CTE + """
+SELECT g.series_id, g.ts, h.y, h.ts IS NULL AS is_gap
+FROM full_grid g LEFT JOIN hourly h USING (series_id, ts)"""
+
+TRAILING_NULLS_SQL = HOURLY_CTE + """
+SELECT series_id, tv AS last_valid_ts,
+       CASE WHEN tv IS NULL THEN 0 ELSE CAST(date_diff('hour', tv, t1) AS BIGINT) END AS trailing_null_hours,
+       t1 AS grid_end
+FROM bounds"""
+
+FORWARD_FILL_SQL = HOURLY_CTE + "SELECT series_id, ts, y, y_filled, source_ts FROM filled"
+
+SERIES_SUMMARY_SQL = HOURLY_CTE + """
+SELECT series_id, min(ts) AS first_ts, max(ts) AS last_ts, arg_max(y, ts) AS last_value,
+       count(*) AS hours, count(*) FILTER (WHERE y IS NULL) AS null_hours
+FROM series GROUP BY ALL"""
+
+LATEST_ROWS_SQL = HOURLY_CTE + """
+SELECT series_id, CAST(count(*) OVER (PARTITION BY series_id) - rn + 1 AS INTEGER) AS pos, ts, y
+FROM (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ts DESC) AS rn FROM series)
+WHERE rn <= 72"""
+
+TRAINING_WINDOW_SQL = HOURLY_CTE + """
+SELECT series_id, ts,
+       last_value(y IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY ts
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y
+FROM (SELECT *, max(ts) OVER (PARTITION BY series_id) AS t_end FROM series)
+WHERE ts > t_end - INTERVAL 2160 HOUR"""
+
+LAG_FEATURES_SQL = HOURLY_CTE + """
+SELECT series_id, ts, y_filled,
+       lag(y_filled, 24) OVER w AS lag_24h, lag(y_filled, 48) OVER w AS lag_48h,
+       lag(y_filled, 168) OVER w AS lag_168h
+FROM filled WINDOW w AS (PARTITION BY series_id ORDER BY ts)"""
+
+ROLLING_FEATURES_SQL = HOURLY_CTE + """
+SELECT series_id, ts,
+       CASE WHEN count(y_filled) OVER w24 = 24 THEN avg(y_filled) OVER w24 END AS rolling_mean_24h,
+       CASE WHEN count(y_filled) OVER w168 = 168 THEN avg(y_filled) OVER w168 END AS rolling_mean_168h
+FROM filled
+WINDOW w24 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING),
+       w168 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING)"""
