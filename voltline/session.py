@@ -71,3 +71,12 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def task_partitions(spark: SparkSession) -> int:
+    """Partition count for compute-heavy grouped Python steps.
+
+    Their input is small in bytes but expensive per group, so adaptive coalescing (which sizes
+    partitions by bytes) would serialise them; an explicit count keeps every core busy."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
