@@ -46,16 +46,17 @@ def supervised_frame(series: DataFrame, lags=LAGS, windows=ROLLING, tz: str = tc
     appear."""
     filled = forward_fill(series, key)
     feats = rolling_features(lag_features(filled, lags, key), windows, key)
-    names = CYCLIC_COLUMNS + [f"lag_{n}h" for n in lags] + [f"rolling_mean_{n}h" for n in windows]
-    out = feats.select(
+    history = [f"lag_{n}h" for n in lags] + [f"rolling_mean_{n}h" for n in windows]
+    # calendar columns are never null for an existing hour, so only the history features and
+    # the target decide which rows are complete; filtering first keeps the projection small
+    complete = feats.na.drop(subset=history + ["y_filled"])
+    return complete.select(
         key,
         "ts",
         *cyclic_columns(F.col("ts"), tz),
-        *[f"lag_{n}h" for n in lags],
-        *[f"rolling_mean_{n}h" for n in windows],
+        *history,
         F.col("y_filled").alias("target"),
     )
-    return out.na.drop(subset=names + ["target"])
 
 
 def feature_row(series: DataFrame, H: int = 24, lags=LAGS, windows=ROLLING, tz: str = tc.DEFAULT_TZ, key: str = KEY) -> DataFrame:

@@ -160,6 +160,8 @@ def apply_presets(series: DataFrame, presets: DataFrame, tz: str = tc.DEFAULT_TZ
     base = series.select(KEY, "ts", F.col("y").alias("y_base"))
     # size-checked parameter fan-out: each series row once per preset (output grows linearly)
     df = base.join(F.broadcast(presets), how="cross").withColumn("_v", F.col("y_base"))
+    # one exchange on the group keys serves every per-day and per-series window below
+    df = df.repartition(*keys)
     c = F.col
 
     def step(d: DataFrame, enabled: Column, transformed: DataFrame) -> DataFrame:
