@@ -64,7 +64,9 @@ def series_bounds(series: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def filled_grid(series: DataFrame, key: str = KEY) -> DataFrame:
-    """Grid with whole-series fill: key, ts, y, y_filled, source_ts."""
+    """Grid with whole-series fill: key, ts, y, y_filled, source_ts (reused when present)."""
+    if "y_filled" in series.columns and "source_ts" in series.columns:
+        return series.select(key, "ts", "y", "y_filled", "source_ts")
     return forward_fill(series.select(key, "ts", "y"), key)
 
 

@@ -12,7 +12,8 @@ from voltline.operators.quality import data_quality, duplicate_counts
 from voltline.plans import DEFAULT_AS_OF
 from voltline.plans.forest_jobs import forest_refit_forecast
 from voltline.plans.model_jobs import refit, sarima_forecast
-from voltline.session import configure_session
+from voltline.operators.folds import filled_grid
+from voltline.session import configure_session, cut_lineage
 from voltline.sources.tables import read_readings
 
 KEY = "series_id"
@@ -28,7 +29,7 @@ def on_demand_forecast(
         raise ValueError(f"method must be one of {METHODS}")
     configure_session(spark)
     hourly = S.hourly_stats(read_readings(spark, data_dir))
-    series = S.hourly_series_from_hourly(hourly)
+    series = cut_lineage(filled_grid(S.hourly_series_from_hourly(hourly)))
     quality = data_quality(series, duplicate_counts(hourly), as_of).select(KEY, "coverage_last_pct", "lag_hours")
     window = S.training_window(series, win_days)
     base = (
