@@ -167,3 +167,31 @@ def test_naive_and_drift(spark):
     drift = only(B.drift_forecast(s, H=2)).orderBy("step").collect()
     assert [r.yhat for r in naive] == [4.0, 4.0]
     assert [r.yhat for r in drift] == [pytest.approx(5.5), pytest.approx(7.0)]
+
+
+def test_presets_chain_the_single_transforms(spark):
+    start = dt.datetime(2025, 12, 23, 23, 0)  # local midnight of 24 December 2025
+    values = [100.0 + (i % 24) for i in range(24 * 5)]
+    values[30] = None
+    s = hourly(spark, values, start=start)
+    presets = spark.createDataFrame(
+        [
+            ("none", None, None, None, None, None, None, None, None, None, None, None, None, None, None),
+            ("all", 0.9, 0.95, 0.1, [18, 19], [2, 3], -5.0, 0.015, "additive", -0.02, dt.date(2025, 12, 25),
+             [dt.date(2025, 12, 27)], 0.8, 500.0, 300.0),
+        ],
+        "preset string, hol_mult double, weekend_mult double, shift_frac double, src_hours array<int>, "
+        "dst_hours array<int>, delta_c double, k_perc_per_c double, temp_mode string, annual_rate double, "
+        "efficiency_start date, event_dates array<date>, event_mult double, pv_mw double, wind_mw double",
+    ).withColumn("wind_cf", F.lit(None).cast("double"))
+    got = {(r.preset, r.series_id, r.ts): r.y_scenario for r in sc.apply_presets(s, presets).collect()}
+    step = sc.scale_holiday_weekend(s, 0.9, 0.95, "y", "v1")
+    step = sc.shift_load(step, 0.1, (18, 19), (2, 3), value="v1", out="v2")
+    step = sc.temp_adjust(step, -5.0, 0.015, "additive", value="v2", out="v3")
+    step = sc.efficiency_trend(step, -0.02, "2025-12-25", value="v3", out="v4")
+    step = sc.event_days(step, ["2025-12-27"], 0.8, value="v4", out="v5")
+    step = sc.net_load(step, 500.0, 300.0, 0.35, value="v5", out="v6")
+    for r in step.collect():
+        assert got[("none", r.series_id, r.ts)] == r.y
+        a = got[("all", r.series_id, r.ts)]
+        assert (a is None and r.v6 is None) or a == pytest.approx(r.v6)

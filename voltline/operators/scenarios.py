@@ -48,12 +48,35 @@ def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+CAL_COLUMNS = ("_l_hour", "_l_date", "_l_weekend", "_l_hol")
+
+
+def with_local_calendar(df: DataFrame, tz: str = tc.DEFAULT_TZ) -> DataFrame:
+    """Adds local hour, date, weekend and holiday flags once, for transforms to reuse."""
+    wall = tc.local_wall("ts", tz)
+    return (
+        df.withColumn("_l_wall", wall)
+        .withColumn("_l_hour", F.hour("_l_wall"))
+        .withColumn("_l_date", F.to_date("_l_wall"))
+        .withColumn("_l_weekend", F.weekday("_l_wall") >= 5)
+        .withColumn("_l_hol", is_public_holiday(F.col("_l_date")))
+        .drop("_l_wall")
+    )
+
+
+def _cal(df: DataFrame, tz: str) -> dict:
+    if all(c in df.columns for c in CAL_COLUMNS):
+        return {"hour": F.col("_l_hour"), "date": F.col("_l_date"), "weekend": F.col("_l_weekend"), "hol": F.col("_l_hol")}
+    wall = tc.local_wall("ts", tz)
+    date = F.to_date(wall)
+    return {"hour": F.hour(wall), "date": date, "weekend": F.weekday(wall) >= 5, "hol": is_public_holiday(date)}
+
+
 def scale_holiday_weekend(df, hol_mult=0.9, weekend_mult=0.95, value="y", out="y_scenario", tz=tc.DEFAULT_TZ):
     """``y * factor``: weekend hours by ``weekend_mult``, holiday hours by ``hol_mult``, both
     when a holiday falls on a weekend."""
-    wall = tc.local_wall("ts", tz)
-    weekend = F.weekday(wall) >= 5
-    holiday = is_public_holiday(F.to_date(wall))
+    c = _cal(df, tz)
+    weekend, holiday = c["weekend"], c["hol"]
     factor = F.when(weekend, _p(weekend_mult)).otherwise(F.lit(1.0)) * F.when(holiday, _p(hol_mult)).otherwise(
         F.lit(1.0)
     )
@@ -68,8 +91,8 @@ def shift_load(
     Each destination hour receives the day's taken total divided by the series' mean number
     of destination rows per day (at least 1)."""
     k = _keys(keys)
-    wall = tc.local_wall("ts", tz)
-    hour, day = F.hour(wall), F.to_date(wall)
+    c = _cal(df, tz)
+    hour, day = c["hour"], c["date"]
     y = F.col(value)
     d = df.withColumn("_day", day).withColumn("_src", F.array_contains(_int_array(src_hours), hour)).withColumn(
         "_dst", F.array_contains(_int_array(dst_hours), hour)
@@ -77,7 +100,11 @@ def shift_load(
     per_day = Window.partitionBy(*k, "_day")
     per_key = Window.partitionBy(*k)
     taken = F.sum(F.when(F.col("_src"), _p(frac) * y)).over(per_day)
-    dst_days = F.size(F.collect_set(F.when(F.col("_dst"), F.col("_day"))).over(per_key))
+    # days with destination rows: count each day's first destination row (scalar aggregates
+    # only, so no per-row copy of a set of days)
+    first_dst = F.min(F.when(F.col("_dst"), F.col("ts"))).over(per_day)
+    d = d.withColumn("_first_dst", F.col("_dst") & (F.col("ts") == first_dst))
+    dst_days = F.sum(F.col("_first_dst").cast("long")).over(per_key)
     dst_rows = F.count_if(F.col("_dst")).over(per_key)
     divisor = F.greatest(F.lit(1.0), F.try_divide(dst_rows.cast("double"), dst_days.cast("double")))
     d = d.withColumn("_taken", taken).withColumn("_div", F.coalesce(divisor, F.lit(1.0)))
@@ -86,7 +113,7 @@ def shift_load(
         .when(F.col("_dst"), y + F.coalesce(F.col("_taken"), F.lit(0.0)) / F.col("_div"))
         .otherwise(y)
     )
-    return d.withColumn(out, shifted).drop("_day", "_src", "_dst", "_taken", "_div")
+    return d.withColumn(out, shifted).drop("_day", "_src", "_dst", "_taken", "_div", "_first_dst")
 
 
 def temp_adjust(df, delta_c=0.0, k_perc_per_c=0.015, mode="multiplicative", keys=KEY, value="y", out="y_scenario"):
@@ -106,14 +133,14 @@ def pv_shape(hour: Column) -> Column:
 
 def synthetic_pv(df, capacity_mw=1000.0, keys=KEY, out="pv_mw", tz=tc.DEFAULT_TZ):
     """Midday bell over local hours 6-20, scaled so its maximum in the group equals capacity."""
-    w = pv_shape(F.hour(tc.local_wall("ts", tz)))
-    peak = F.max(w).over(Window.partitionBy(*_keys(keys)))
+    w = pv_shape(_cal(df, tz)["hour"])
+    peak = F.col("_pv_peak") if "_pv_peak" in df.columns else F.max(w).over(Window.partitionBy(*_keys(keys)))
     return df.withColumn(out, _p(capacity_mw) * w / F.when(peak > 0, peak).otherwise(F.lit(1.0)))
 
 
 def synthetic_wind(df, capacity_mw=1000.0, capacity_factor=DEFAULT_WIND_CF, out="wind_mw", tz=tc.DEFAULT_TZ):
     """Flat output with a small uplift before 06:00 local, clipped to [0, capacity]."""
-    hour = F.hour(tc.local_wall("ts", tz))
+    hour = _cal(df, tz)["hour"]
     uplift = F.when(hour < WIND_NIGHT_BEFORE_HOUR, F.lit(WIND_NIGHT_UPLIFT)).otherwise(F.lit(0.0))
     cf = F.least(F.lit(1.0), F.greatest(F.lit(0.0), _p(capacity_factor) + uplift))
     return df.withColumn(out, _p(capacity_mw) * cf)
@@ -138,7 +165,7 @@ def efficiency_trend(df, annual_rate=-0.01, start=None, keys=KEY, value="y", out
 def event_days(df, dates=(), mult=0.9, value="y", out="y_scenario", tz=tc.DEFAULT_TZ):
     """Scale the listed local dates by ``mult``."""
     y = F.col(value)
-    hit = F.array_contains(_date_array(dates), tc.local_date("ts", tz))
+    hit = F.array_contains(_date_array(dates), _cal(df, tz)["date"])
     return df.withColumn(out, F.when(F.coalesce(hit, F.lit(False)), y * _p(mult)).otherwise(y))
 
 
@@ -157,7 +184,12 @@ def apply_presets(series: DataFrame, presets: DataFrame, tz: str = tc.DEFAULT_TZ
     keys = ["preset", KEY]
     if presets.limit(MAX_PRESETS + 1).count() > MAX_PRESETS:
         raise ValueError(f"more than {MAX_PRESETS} presets; apply them in batches")
-    base = series.select(KEY, "ts", F.col("y").alias("y_base"))
+    base = with_local_calendar(series.select(KEY, "ts", F.col("y").alias("y_base")), tz)
+    # per-series quantities that no preset changes are computed before the fan-out
+    per_series = Window.partitionBy(KEY)
+    base = base.withColumn("_first_ts", F.min("ts").over(per_series)).withColumn(
+        "_pv_peak", F.max(pv_shape(F.col("_l_hour"))).over(per_series)
+    )
     # size-checked parameter fan-out: each series row once per preset (output grows linearly)
     df = base.join(F.broadcast(presets), how="cross").withColumn("_v", F.col("y_base"))
     # one exchange on the group keys serves every per-day and per-series window below
@@ -174,8 +206,7 @@ def apply_presets(series: DataFrame, presets: DataFrame, tz: str = tc.DEFAULT_TZ
     on = c("delta_c").isNotNull()
     df = step(df, on, temp_adjust(df, c("delta_c"), F.coalesce(c("k_perc_per_c"), F.lit(0.015)), F.coalesce(c("temp_mode"), F.lit("multiplicative")), keys, "_v", "_new"))
     on = c("annual_rate").isNotNull()
-    first = F.min("ts").over(Window.partitionBy(*keys))
-    eff_start = F.coalesce(tc.wall_to_instant(c("efficiency_start").cast("timestamp_ntz"), tz), first)
+    eff_start = F.coalesce(tc.wall_to_instant(c("efficiency_start").cast("timestamp_ntz"), tz), c("_first_ts"))
     df = step(df, on, efficiency_trend(df, c("annual_rate"), eff_start, keys, "_v", "_new", tz))
     on = c("event_dates").isNotNull()
     df = step(df, on, event_days(df, F.coalesce(c("event_dates"), F.array().cast("array<date>")), F.coalesce(c("event_mult"), F.lit(0.9)), "_v", "_new", tz))
