@@ -154,3 +154,138 @@ def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_of_column(as_of) -> F.Column:
     return tc.ts_literal(tc.python_instant(as_of))
+
+
+# Reference SQL (DuckDB) for the run, log and model jobs, over views named after the tables.
+def _num(c: str) -> str:
+    v = f"TRY_CAST(trim(CAST({c} AS VARCHAR)) AS DOUBLE)"
+    return f"CASE WHEN isfinite({v}) THEN {v} END AS {c}"
+
+
+TYPED_LOG_SQL = f"""
+SELECT series_id,
+       try_strptime(scored_at, '%Y-%m-%d %H:%M') AS scored_at,
+       forecast_file,
+       try_strptime(forecast_issue, '%Y-%m-%d %H%M') AS forecast_issue,
+       CAST(points_compared AS BIGINT) AS points_compared,
+       {_num('MAE')}, {_num('sMAPE')}, {_num('MAE_base')}, {_num('Gain')}, {_num('coverage_pct')},
+       {_num('PI_coverage_pct')}, {_num('PI_mean_width_MW')},
+       CAST(PI_calibration_error_pct AS DOUBLE) AS PI_calibration_error_pct,
+       model_name, spec_sha256
+FROM run_metrics"""
+
+ORDERED_LOG_CTE = f"""
+WITH typed AS ({TYPED_LOG_SQL}),
+ordered AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY series_id
+                                      ORDER BY forecast_issue, scored_at, forecast_file) AS INTEGER) AS pos
+    FROM typed WHERE forecast_issue IS NOT NULL)
+"""
+
+OPS_KPIS_SQL = ORDERED_LOG_CTE + """,
+last_pos AS (SELECT series_id, max(pos) AS pos FROM ordered GROUP BY ALL),
+latest AS (SELECT o.series_id, o.forecast_file AS latest_file, o.coverage_pct AS latest_coverage_pct
+           FROM ordered o JOIN last_pos USING (series_id, pos)),
+usable AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY pos DESC) AS rn
+           FROM ordered WHERE MAE IS NOT NULL AND sMAPE IS NOT NULL),
+kpis AS (SELECT series_id, avg(MAE) AS mae_7, avg(sMAPE) AS smape_7, avg(Gain) AS gain_7,
+                avg(PI_coverage_pct) AS pi_coverage_7, count(*) AS rows_7
+         FROM usable WHERE rn <= 7 GROUP BY ALL)
+SELECT l.series_id, latest_file, latest_coverage_pct, mae_7, smape_7, gain_7, pi_coverage_7,
+       coalesce(rows_7, 0) AS rows_7
+FROM latest l LEFT JOIN kpis USING (series_id)"""
+
+MOVING_AVG_SQL = ORDERED_LOG_CTE + """
+SELECT series_id, pos, forecast_file, forecast_issue,
+       CASE WHEN count(sMAPE) OVER w >= 3 THEN avg(sMAPE) OVER w END AS smape_ma7,
+       CASE WHEN count(Gain) OVER w >= 3 THEN avg(Gain) OVER w END AS gain_ma7
+FROM ordered
+WINDOW w AS (PARTITION BY series_id ORDER BY pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+GAIN_STATUS_SQL = ORDERED_LOG_CTE + """,
+ma AS (SELECT series_id, pos, Gain,
+              CASE WHEN count(Gain) OVER w >= 3 THEN avg(Gain) OVER w END AS gain_ma7
+       FROM ordered
+       WINDOW w AS (PARTITION BY series_id ORDER BY pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+smooth AS (SELECT series_id, gain_ma7 AS s FROM (
+             SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY pos DESC) AS rn
+             FROM ma WHERE gain_ma7 IS NOT NULL) WHERE rn = 1),
+raw AS (SELECT series_id, Gain AS r FROM (
+          SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY pos DESC) AS rn
+          FROM ma WHERE Gain IS NOT NULL) WHERE rn = 1),
+used AS (SELECT k.series_id, coalesce(s, r) AS gain_used
+         FROM (SELECT DISTINCT series_id FROM ordered) k
+         LEFT JOIN smooth USING (series_id) LEFT JOIN raw USING (series_id))
+SELECT series_id, gain_used,
+       CASE WHEN gain_used IS NULL THEN NULL WHEN gain_used < 5 THEN 'red'
+            WHEN gain_used < 10 THEN 'yellow' ELSE 'green' END AS status
+FROM used"""
+
+RUNS_CTE = """
+WITH runs AS (
+    SELECT series_id, file_name, count(*) AS rows,
+           try_strptime(regexp_extract(file_name, '^(\\d{4}-\\d{2}-\\d{2}_\\d{4})\\.csv$', 1), '%Y-%m-%d_%H%M') AS issue_local
+    FROM issued_forecasts GROUP BY ALL),
+good AS (SELECT *, CAST(issue_local AS DATE) AS issue_date FROM runs WHERE issue_local IS NOT NULL)
+"""
+
+RUN_CATALOG_SQL = RUNS_CTE + """
+SELECT series_id, CAST(rank AS INTEGER) AS rank, file_name, issue_local, rows, run_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY issue_local DESC, file_name DESC) AS rank,
+           count(*) OVER (PARTITION BY series_id) AS run_count
+    FROM good) WHERE rank <= 5"""
+
+RETAIN_RUNS_SQL = RUNS_CTE + """
+SELECT series_id, file_name, issue_date,
+       dense_rank() OVER (PARTITION BY series_id ORDER BY issue_date DESC) <= 2 AS keep
+FROM good"""
+
+PICK_UNSCORED_SQL = RUNS_CTE + """
+SELECT series_id, file_name, issue_local FROM (
+    SELECT g.*, row_number() OVER (PARTITION BY series_id ORDER BY issue_local DESC, file_name DESC) AS rn
+    FROM good g
+    WHERE NOT EXISTS (SELECT 1 FROM run_metrics m
+                      WHERE m.series_id = g.series_id AND m.forecast_file = g.file_name)
+      AND issue_date <= DATE '2026-01-24') WHERE rn = 1"""
+
+RESOLVE_MODELS_SQL = """
+SELECT series_id, coalesce(model_name, 'sarima_exog') AS model_name, model_version,
+       CAST("order" AS INTEGER[]) AS "order", CAST(seasonal_order AS INTEGER[]) AS seasonal_order,
+       CAST(seasonal_order[4] AS INTEGER) AS m, CAST(k_exog AS INTEGER) AS k_exog,
+       coalesce(feature_list, CAST([] AS VARCHAR[])) AS feature_list, coalesce(target, 'load_mw') AS target,
+       CAST(win_days AS INTEGER) AS win_days, timezone('UTC', last_refit) AS last_refit, phi, sigma2, beta,
+       coalesce(len("order") = 3 AND "order" = [1, 0, 0] AND len(seasonal_order) = 4
+                AND seasonal_order[1:3] = [0, 1, 0] AND seasonal_order[4] > 0, false) AS supported
+FROM (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY last_refit DESC, model_version DESC) AS rn
+      FROM model_specs) WHERE rn = 1"""
+
+SPEC_FINGERPRINT_SQL = """
+SELECT series_id, model_version, timezone('UTC', last_refit) AS last_refit, t AS spec_text,
+       left(sha256(t), 12) AS spec_sha256
+FROM (SELECT DISTINCT series_id, model_version, last_refit,
+             '{"k_exog": ' || k_exog || ', "last_refit": "' || strftime(timezone('UTC', last_refit), '%Y-%m-%d %H:%M:%S')
+             || '", "order": [' || array_to_string("order", ', ') || '], "seasonal_order": ['
+             || array_to_string(seasonal_order, ', ') || '], "win_days": ' || win_days || '}' AS t
+      FROM model_specs)"""
+
+VALIDATION_CTE = """
+WITH latest AS (
+    SELECT series_id, timezone('UTC', saved_at) AS saved_at, CAST(record AS JSON) AS r
+    FROM (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY saved_at DESC, record DESC) AS rn
+          FROM validation_records) WHERE rn = 1)
+"""
+
+VALIDATION_STORE_SQL = VALIDATION_CTE + """
+SELECT series_id, saved_at,
+       r->>'$.meta.validated_at' AS validated_at, r->>'$.meta.order' AS "order",
+       r->>'$.meta.seasonal_order' AS seasonal_order,
+       CAST(r->>'$.meta.train_window_days' AS INTEGER) AS train_window_days,
+       CAST(r->>'$.meta.eval_days' AS INTEGER) AS eval_days, CAST(r->>'$.meta.H' AS INTEGER) AS H,
+       CAST(r->>'$.data[0].MAE' AS DOUBLE) AS MAE, CAST(r->>'$.data[0].sMAPE' AS DOUBLE) AS sMAPE,
+       CAST(r->>'$.data[0].MAE_base' AS DOUBLE) AS MAE_base, CAST(r->>'$.gain' AS DOUBLE) AS gain
+FROM latest"""
+
+QUALITY_GATE_SQL = VALIDATION_CTE + """
+SELECT series_id, CAST(r->>'$.gain' AS DOUBLE) AS gain,
+       coalesce(CAST(r->>'$.gain' AS DOUBLE) >= 5, false) AS passes
+FROM latest"""
