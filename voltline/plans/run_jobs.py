@@ -289,3 +289,48 @@ QUALITY_GATE_SQL = VALIDATION_CTE + """
 SELECT series_id, CAST(r->>'$.gain' AS DOUBLE) AS gain,
        coalesce(CAST(r->>'$.gain' AS DOUBLE) >= 5, false) AS passes
 FROM latest"""
+
+# Reference SQL (DuckDB): stored runs scored against the hourly series.
+STORED_RUN_SCORES_SQL = """
+WITH r AS (
+    SELECT series_id, timezone('UTC', ts) AS ts, published_at,
+           CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+    FROM load_readings),
+kept AS (SELECT series_id, ts, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id, ts ORDER BY published_at DESC) AS rn FROM r) WHERE rn = 1),
+hourly AS (SELECT series_id, date_trunc('hour', ts) AS ts, avg(value) AS y FROM kept GROUP BY ALL),
+bounds AS (SELECT series_id, min(ts) AS t0, max(ts) AS t1, max(ts) FILTER (WHERE y IS NOT NULL) AS tv
+           FROM hourly GROUP BY ALL),
+grid AS (SELECT series_id, unnest(generate_series(t0, coalesce(tv, t1), INTERVAL 1 HOUR)) AS ts FROM bounds),
+series AS (SELECT g.series_id, g.ts, h.y FROM grid g LEFT JOIN hourly h USING (series_id, ts)),
+parsed AS (
+    SELECT series_id, file_name, ts AS txt, yhat, yhat_snaive, lo, hi,
+           CASE WHEN regexp_matches(trim(ts), '([+-][0-9]{2}:?[0-9]{2}|Z)$')
+                THEN timezone('UTC', TRY_CAST(trim(ts) AS TIMESTAMPTZ))
+                ELSE TRY_CAST(trim(ts) AS TIMESTAMP) END AS t
+    FROM issued_forecasts),
+runs AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id, file_name, t
+                                 ORDER BY txt DESC, yhat DESC, yhat_snaive DESC, lo DESC, hi DESC) AS rn
+    FROM parsed WHERE t IS NOT NULL) WHERE rn = 1),
+aligned AS (SELECT r.*, s.y FROM runs r LEFT JOIN series s ON s.series_id = r.series_id AND s.ts = r.t),
+agg AS (
+    SELECT series_id, file_name,
+           count(*) FILTER (WHERE y IS NOT NULL AND yhat IS NOT NULL) AS points_compared,
+           count(*) AS expected_points,
+           avg(abs(y - yhat)) AS mae,
+           200 * avg(CASE WHEN abs(y) + abs(yhat) = 0 THEN 0 ELSE abs(y - yhat) / (abs(y) + abs(yhat)) END) AS smape,
+           avg(abs(y - yhat_snaive)) FILTER (WHERE yhat IS NOT NULL) AS mae_base,
+           100 * avg(CASE WHEN lo <= y AND y <= hi THEN 1.0 ELSE 0.0 END)
+               FILTER (WHERE y IS NOT NULL AND yhat IS NOT NULL AND lo IS NOT NULL AND hi IS NOT NULL) AS pi_cov,
+           avg(hi - lo) FILTER (WHERE y IS NOT NULL AND yhat IS NOT NULL AND lo IS NOT NULL AND hi IS NOT NULL) AS pi_w
+    FROM aligned GROUP BY ALL),
+v AS (SELECT *, points_compared > 0 AND points_compared / greatest(expected_points, 1) >= 0.8 AS valid FROM agg)
+SELECT series_id, file_name, points_compared, expected_points,
+       100.0 * points_compared / greatest(expected_points, 1) AS coverage_pct, valid,
+       CASE WHEN valid THEN mae END AS MAE, CASE WHEN valid THEN smape END AS sMAPE,
+       CASE WHEN valid THEN mae_base END AS MAE_base,
+       CASE WHEN valid THEN 100 * (mae_base - mae) / (mae_base + 1e-12) END AS gain,
+       CASE WHEN valid THEN pi_cov END AS PI_coverage_pct, CASE WHEN valid THEN pi_w END AS PI_mean_width,
+       CASE WHEN valid THEN pi_cov - 95 END AS PI_calibration_error_pct
+FROM v"""

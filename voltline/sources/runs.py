@@ -83,8 +83,10 @@ def read_forecasts(issued: DataFrame, naive_tz: str = "UTC", tz: str = tc.DEFAUL
         F.col("ts").alias("_text"),
         *[F.col(c).cast("double").alias(c) for c in FORECAST_COLUMNS],
     ).where(F.col("_ts").isNotNull())
+    # several rows for one instant (a repeated wall-clock hour): keep the greatest row as a
+    # whole, so the choice is deterministic and the values stay together
     one = rows.groupBy(KEY, "file_name", "_ts").agg(
-        F.max_by(F.struct(*FORECAST_COLUMNS), F.col("_text")).alias("_v")
+        F.max(F.struct(F.col("_text"), *[F.col(c) for c in FORECAST_COLUMNS])).alias("_v")
     )
     issue = issue_columns("file_name", tz)[2]
     return one.select(
