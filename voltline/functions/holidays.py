@@ -44,6 +44,36 @@ def easter_sunday(year: Column) -> Column:
     return F.make_date(y, _div(n, 31), F.pmod(n, F.lit(31)) + 1)
 
 
+def easter_date(year: int):
+    """Gregorian Easter Sunday of ``year`` on the driver (same computus as :func:`easter_sunday`)."""
+    import datetime as _dt
+
+    a, b, c = year % 19, year // 100, year % 100
+    d, e = b // 4, b % 4
+    f = (b + 8) // 25
+    g = (b - f + 1) // 3
+    h = (19 * a + b - d - g + 15) % 30
+    i, k = c // 4, c % 4
+    l_ = (32 + 2 * e + 2 * i - h - k) % 7
+    m = (a + 11 * h + 22 * l_) // 451
+    n = h + l_ - 7 * m + 114
+    return _dt.date(year, n // 31, n % 31 + 1)
+
+
+# Years whose Easter date is looked up from a constant (generated by the computus above);
+# one folded array literal keeps the per-row code small.
+EASTER_FIRST_YEAR, EASTER_LAST_YEAR = 1583, 2400
+
+
+def easter_lookup(year: Column) -> Column:
+    """Easter Sunday of ``year`` from a constant array (null outside the covered years)."""
+    dates = F.array(*[F.lit(easter_date(y)) for y in range(EASTER_FIRST_YEAR, EASTER_LAST_YEAR + 1)])
+    y = year.cast("int")
+    return F.when(
+        y.between(EASTER_FIRST_YEAR, EASTER_LAST_YEAR), F.element_at(dates, y - EASTER_FIRST_YEAR + 1)
+    )
+
+
 def repentance_day(year: Column) -> Column:
     """The Wednesday strictly before 23 November."""
     nov22 = F.make_date(year.cast("int"), F.lit(11), F.lit(22))
@@ -55,7 +85,7 @@ def is_public_holiday(date: Column) -> Column:
     year = F.year(date)
     md = F.month(date) * 100 + F.dayofmonth(date)
     fixed = md.isin([m * 100 + d for m, d in FIXED_HOLIDAYS])
-    movable = F.datediff(date, easter_sunday(year)).isin(EASTER_OFFSETS)
+    movable = F.coalesce(F.datediff(date, easter_lookup(year)).isin(EASTER_OFFSETS), F.lit(False))
     reformation = (year == REFORMATION_DAY_YEAR) & (md == 1031)
     repentance = (year <= LAST_REPENTANCE_DAY_YEAR) & (date == repentance_day(year))
     return fixed | movable | reformation | repentance
