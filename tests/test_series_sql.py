@@ -17,6 +17,8 @@ CASES = [
     (sj.training_window, sj.TRAINING_WINDOW_SQL, ["series_id", "ts"]),
     (sj.lag_features, sj.LAG_FEATURES_SQL, ["series_id", "ts"]),
     (sj.rolling_features, sj.ROLLING_FEATURES_SQL, ["series_id", "ts"]),
+    (sj.data_quality, sj.DATA_QUALITY_SQL, ["series_id"]),
+    (sj.to_local, sj.LOCAL_TIME_SQL, ["series_id", "ts"]),
 ]
 
 

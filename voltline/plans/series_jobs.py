@@ -236,3 +236,21 @@ SELECT series_id, ts,
 FROM filled
 WINDOW w24 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING),
        w168 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING)"""
+
+DATA_QUALITY_SQL = HOURLY_CTE + """,
+raw AS (SELECT series_id, count(*) AS n_raw, count(DISTINCT ts) AS n_ts FROM r GROUP BY ALL),
+last AS (SELECT series_id, max(ts) AS L FROM series GROUP BY ALL),
+missing AS (SELECT s.series_id, count(*) FILTER (WHERE s.y IS NULL) AS missing_last
+            FROM series s JOIN last l USING (series_id)
+            WHERE s.ts >= l.L - INTERVAL 2160 HOUR AND s.ts <= l.L GROUP BY ALL)
+SELECT l.series_id, timezone('Europe/Berlin', l.L AT TIME ZONE 'UTC') AS last_local,
+       epoch(TIMESTAMP '2026-01-25 00:00:00' - l.L) / 3600.0 AS lag_hours,
+       coalesce(m.missing_last, 0) AS missing_last, CAST(2160 AS BIGINT) AS expected_last,
+       100.0 * (1 - coalesce(m.missing_last, 0) / 2160.0) AS coverage_last_pct,
+       raw.n_raw - raw.n_ts AS duplicates_total, 'Europe/Berlin' AS timezone, 90 AS window_days
+FROM last l LEFT JOIN missing m USING (series_id) LEFT JOIN raw USING (series_id)"""
+
+LOCAL_TIME_SQL = HOURLY_CTE + """
+SELECT series_id, ts, y, timezone('Europe/Berlin', ts AT TIME ZONE 'UTC') AS local_ts,
+       CAST(round(epoch(timezone('Europe/Berlin', ts AT TIME ZONE 'UTC') - ts) / 60) AS INTEGER) AS utc_offset_minutes
+FROM series"""
