@@ -87,3 +87,23 @@ def ingest_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, start
         F.lit("unparseable_payload").alias("issue"), key.alias(KEY), "landing_id"
     )
     return no_block.unionByName(no_data).unionByName(bad)
+
+
+# Reference SQL (DuckDB) for the ingest jobs, over views named after the landed tables.
+BLOCK_SELECTION_SQL = """
+WITH starts AS (SELECT DISTINCT filter_id, region, resolution, unnest(timestamps) AS block_start_ms FROM feed_index),
+blocks AS (SELECT *, coalesce(lead(block_start_ms) OVER (PARTITION BY filter_id, region, resolution
+                                                          ORDER BY block_start_ms),
+                              epoch_ms(TIMESTAMP '2026-01-25 00:00:00') + 7 * 86400000) AS block_end_ms
+           FROM starts)
+SELECT filter_id, region, resolution, block_start_ms, block_end_ms FROM blocks
+WHERE block_end_ms >= epoch_ms(TIMESTAMP '2025-01-25 00:00:00')
+  AND block_start_ms <= epoch_ms(TIMESTAMP '2026-01-25 00:00:00')"""
+
+PAYLOAD_PAIRS_SQL = """
+WITH p AS (SELECT *, CASE WHEN json_valid(payload) THEN TRY_CAST(json_extract(payload, '$.series') AS DOUBLE[][]) END AS s
+           FROM feed_blocks),
+ok AS (SELECT * FROM p WHERE s IS NOT NULL AND list_bool_and(list_transform(s, lambda x: len(x) = 2 AND x[1] IS NOT NULL)))
+SELECT landing_id, filter_id, region, resolution, block_start_ms,
+       make_timestamp(CAST(pair[1] AS BIGINT) * 1000) AS ts, pair[2] AS value
+FROM (SELECT *, unnest(s) AS pair FROM ok)"""
