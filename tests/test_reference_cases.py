@@ -195,3 +195,26 @@ def test_presets_chain_the_single_transforms(spark):
         assert got[("none", r.series_id, r.ts)] == r.y
         a = got[("all", r.series_id, r.ts)]
         assert (a is None and r.v6 is None) or a == pytest.approx(r.v6)
+
+
+def test_prior_year_window_maps_29_february(spark):
+    from voltline.operators.series import prior_year_window
+
+    start = dt.datetime(2023, 2, 26, 23, 0)  # local midnight of 27 February 2023
+    s = hourly(spark, [1.0] * (24 * 372), start=start)
+    out = only(prior_year_window(s, "2024-02-29", "2024-02-28"))
+    counts = {r.period: r.n for r in out.groupBy("period").agg(F.count("*").alias("n")).collect()}
+    assert counts == {"current": 48, "prior": 24}
+    prior_days = {r[0] for r in out.where("period = 'prior'").select(F.to_date(F.from_utc_timestamp("ts", "Europe/Berlin"))).collect()}
+    assert prior_days == {dt.date(2023, 2, 28)}
+
+
+def test_prior_year_window_overlapping_ranges_keep_both_tags(spark):
+    from voltline.operators.series import prior_year_window
+
+    s = hourly(spark, [1.0] * (24 * 800), start=dt.datetime(2023, 12, 31, 23, 0))
+    out = only(prior_year_window(s))
+    n = out.groupBy("period").count().collect()
+    got = {r.period: r["count"] for r in n}
+    assert got["current"] == 24 * 800
+    assert got["prior"] > 0

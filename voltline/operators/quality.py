@@ -50,3 +50,38 @@ def data_quality(
             F.lit(int(last_days)).cast("int").alias("window_days"),
         )
     )
+
+
+def data_quality_from_hourly(
+    hourly: DataFrame, as_of, last_days: int = 90, tz: str = tc.DEFAULT_TZ, key: str = KEY
+) -> DataFrame:
+    """:func:`data_quality` in one pass over the hour grid built from :func:`hourly_stats`
+    output: the grid carries the reading counts, so the raw readings are scanned once."""
+    from pyspark.sql import Window
+
+    from voltline.operators.series import _grid
+
+    # untrimmed grid: readings in trailing unpublished hours still count as duplicates; the
+    # series' last hour is its last hour with a value (its grid end when it has none)
+    grid = _grid(hourly, key, trim=False, extra=["n_raw", "n_readings"])
+    whole = Window.partitionBy(key)
+    last = F.coalesce(F.max(F.when(F.col("y").isNotNull(), F.col("ts"))).over(whole), F.max("ts").over(whole))
+    g = grid.withColumn("_L", last)
+    in_window = (F.col("ts") >= tc.plus_hours(F.col("_L"), -24 * int(last_days))) & (F.col("ts") <= F.col("_L"))
+    agg = g.groupBy(key).agg(
+        F.max("_L").alias("_L"),
+        F.count_if(in_window & F.col("y").isNull()).alias("missing_last"),
+        (F.sum("n_raw") - F.sum("n_readings")).alias("_dups"),
+    )
+    expected = 24 * int(last_days)
+    return agg.select(
+        key,
+        tc.local_wall("_L", tz).alias("last_local"),
+        tc.hours_between(tc.ts_literal(as_of), F.col("_L")).alias("lag_hours"),
+        F.col("missing_last").cast("long").alias("missing_last"),
+        F.lit(expected).cast("long").alias("expected_last"),
+        (100.0 * (1.0 - F.col("missing_last") / F.lit(float(max(expected, 1))))).alias("coverage_last_pct"),
+        F.coalesce("_dups", F.lit(0)).cast("long").alias("duplicates_total"),
+        F.lit(tz).alias("timezone"),
+        F.lit(int(last_days)).cast("int").alias("window_days"),
+    )

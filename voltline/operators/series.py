@@ -208,24 +208,27 @@ def filter_local_dates(series: DataFrame, date_from=None, date_to=None, tz: str
 
 def prior_year_window(series: DataFrame, date_from=None, date_to=None, tz: str = tc.DEFAULT_TZ) -> DataFrame:
     """Rows of the range tagged ``current`` and rows of the same range one calendar year
-    earlier (29 February maps to 28 February) tagged ``prior``."""
+    earlier (29 February maps to 28 February) tagged ``prior``.  Without a range, each series'
+    whole span of local dates is current.  One pass: every row is exploded into the periods it
+    belongs to (both when the ranges overlap)."""
+    d = tc.local_date("ts", tz)
     lo, hi = _date_bounds(date_from, date_to)
     if lo is None:
-        # no range chosen: each series' whole span of local dates, and that span a year earlier
         whole = Window.partitionBy(KEY)
-        d = tc.local_date("ts", tz)
-        cur = series.select(F.lit("current").alias("period"), *series.columns)
-        spans = series.withColumn("_d", d).withColumn("_dmin", F.min("_d").over(whole)).withColumn(
-            "_dmax", F.max("_d").over(whole)
-        )
-        pri = spans.where(
-            (F.col("_d") >= F.add_months("_dmin", -12)) & (F.col("_d") <= F.add_months("_dmax", -12))
-        ).select(F.lit("prior").alias("period"), *series.columns)
-        return cur.unionByName(pri)
-    plo, phi = tc.minus_calendar_years(lo), tc.minus_calendar_years(hi)
-    cur = filter_local_dates(series, lo, hi, tz).select(F.lit("current").alias("period"), *series.columns)
-    pri = filter_local_dates(series, plo, phi, tz).select(F.lit("prior").alias("period"), *series.columns)
-    return cur.unionByName(pri)
+        spans = series.withColumn("_d", d)
+        lo_c, hi_c = F.min("_d").over(whole), F.max("_d").over(whole)
+        spans = spans.withColumn("_lo", lo_c).withColumn("_hi", hi_c)
+        cur = F.lit(True)
+        pri = (F.col("_d") >= F.add_months("_lo", -12)) & (F.col("_d") <= F.add_months("_hi", -12))
+    else:
+        plo, phi = tc.minus_calendar_years(lo), tc.minus_calendar_years(hi)
+        spans = series.withColumn("_d", d)
+        cur = F.col("_d").between(F.lit(lo), F.lit(hi))
+        pri = F.col("_d").between(F.lit(plo), F.lit(phi))
+    periods = F.filter(
+        F.array(F.when(cur, F.lit("current")), F.when(pri, F.lit("prior"))), lambda x: x.isNotNull()
+    )
+    return spans.select(F.explode(periods).alias("period"), *series.columns)
 
 
 def latest_rows(series: DataFrame, n: int = 72, key: str = KEY) -> DataFrame:

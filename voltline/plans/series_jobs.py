@@ -8,8 +8,7 @@ from voltline.functions import timecols as tc
 from voltline.operators import calendar as cal
 from voltline.operators import features as feat
 from voltline.operators import series as S
-from voltline.operators.quality import data_quality as _data_quality
-from voltline.operators.quality import duplicate_counts
+from voltline.operators.quality import data_quality_from_hourly
 from voltline.plans import DEFAULT_AS_OF
 from voltline.session import configure_session
 from voltline.sources.tables import read_readings
@@ -104,8 +103,7 @@ def data_quality(
 ) -> DataFrame:
     configure_session(spark)
     hourly = S.hourly_stats(read_readings(spark, data_dir))
-    series = S.hourly_series_from_hourly(hourly)
-    return _data_quality(series, duplicate_counts(hourly), as_of, last_days, tz)
+    return data_quality_from_hourly(hourly, as_of, last_days, tz)
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
