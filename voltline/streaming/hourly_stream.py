@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.session import cut_lineage
-from voltline.sources.series_store import _exists, read_series_table, upsert
+from voltline.sources.series_store import PARTITION, _exists, read_series_table, upsert
 
 KEY = "series_id"
 READING_SCHEMA = (
@@ -38,20 +38,24 @@ def merge_batch(batch: DataFrame, readings_path: str, hourly_path: str) -> None:
         .groupBy(KEY, "ts")
         .agg(F.max_by("value", "published_at").alias("value"), F.max("published_at").alias("published_at"))
     )
+    # joins carry the table's day partition, so only the days a batch touches are read
+    latest = latest.withColumn(PARTITION, F.to_date("ts"))
     if _exists(spark, readings_path):
-        stored = read_series_table(spark, readings_path).select(
-            KEY, "ts", F.col("value").alias("_v"), F.col("published_at").alias("_p")
+        stored = spark.read.parquet(readings_path).select(
+            KEY, "ts", PARTITION, F.col("value").alias("_v"), F.col("published_at").alias("_p")
         )
-        latest = latest.join(stored, [KEY, "ts"], "left").where(
+        latest = latest.join(stored, [KEY, "ts", PARTITION], "left").where(
             F.col("_p").isNull() | (F.col("published_at") > F.col("_p"))
         ).drop("_v", "_p")
     # materialised: the readings table is rewritten below while these rows are still needed
-    changed = cut_lineage(latest.withColumn("hour", F.date_trunc("hour", "ts")).select(KEY, "ts", "value", "published_at", "hour"))
+    changed = cut_lineage(
+        latest.withColumn("hour", F.date_trunc("hour", "ts")).select(KEY, "ts", "value", "published_at", "hour")
+    )
     upsert(changed, readings_path)
-    hours = changed.select(KEY, "hour").distinct()
-    stored = read_series_table(spark, readings_path)
+    hours = changed.select(KEY, "hour", F.to_date("hour").alias(PARTITION)).distinct()
+    stored = spark.read.parquet(readings_path)
     hourly = (
-        stored.join(hours, [KEY, "hour"], "left_semi")
+        stored.join(hours, [KEY, "hour", PARTITION], "left_semi")
         .groupBy(KEY, "hour")
         .agg(F.avg("value").alias("y"), F.count("value").alias("n_values"), F.count(F.lit(1)).alias("n_readings"))
         .withColumnRenamed("hour", "ts")
