@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voltline.operators import calendar as cal
 from voltline.operators import profiles as pr
 from voltline.operators import series as S
+from voltline.plans.series_jobs import HOURLY_CTE as _HOURLY_CTE
 from voltline.plans.series_jobs import load_hourly_series
 
 KEY = "series_id"
@@ -51,3 +52,40 @@ def history_profiles(spark: SparkSession, data_dir: str, date_from=None, date_to
     return out.join(hols, KEY, "left").join(trend, KEY, "left").withColumn(
         "holidays_in_range", F.coalesce("holidays_in_range", F.lit(0))
     )
+
+
+# Reference SQL (DuckDB) for the exploration jobs without a date range: each series' whole span
+# is the current period and the same span one year earlier the prior period.
+_PERIODS_CTE = _HOURLY_CTE + """,
+local AS (SELECT *, timezone('Europe/Berlin', ts AT TIME ZONE 'UTC') AS lw FROM series),
+spans AS (SELECT *, CAST(lw AS DATE) AS d, min(CAST(lw AS DATE)) OVER (PARTITION BY series_id) AS dmin,
+                 max(CAST(lw AS DATE)) OVER (PARTITION BY series_id) AS dmax FROM local),
+periods AS (SELECT *, 'current' AS period FROM spans
+            UNION ALL
+            SELECT *, 'prior' AS period FROM spans
+            WHERE d >= CAST(dmin - INTERVAL 1 YEAR AS DATE) AND d <= CAST(dmax - INTERVAL 1 YEAR AS DATE)),
+cal AS (SELECT *, isodow(lw) - 1 AS dow, hour(lw) AS hr, month(lw) AS mon FROM periods)
+"""
+
+
+def _profile_sql(slot_expr: str, name: str, first: int, count: int) -> str:
+    return _PERIODS_CTE + f""",
+agg AS (SELECT series_id, {slot_expr} AS slot,
+               avg(y) FILTER (WHERE period = 'current') AS y_mean,
+               avg(y) FILTER (WHERE period = 'prior') AS y_mean_prev
+        FROM cal GROUP BY ALL),
+spine AS (SELECT DISTINCT series_id, CAST(unnest(range({first}, {first + count})) AS INTEGER) AS slot
+          FROM cal WHERE period = 'current')
+SELECT s.series_id, s.slot AS {name}, a.y_mean, a.y_mean_prev
+FROM spine s LEFT JOIN agg a ON a.series_id = s.series_id AND a.slot = s.slot"""
+
+
+WEEK_HOUR_PROFILE_SQL = _profile_sql("24 * dow + hr", "h_w", 0, 168)
+WEEKDAY_PROFILE_SQL = _profile_sql("dow", "dow", 0, 7)
+MONTH_PROFILE_SQL = _profile_sql("mon", "month", 1, 12)
+
+TREND_MEANS_SQL = _HOURLY_CTE + """
+SELECT series_id, ts, y,
+       avg(y) OVER (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS mean_24,
+       avg(y) OVER (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 167 PRECEDING AND CURRENT ROW) AS mean_168
+FROM series"""
