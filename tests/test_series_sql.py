@@ -19,6 +19,7 @@ CASES = [
     (sj.rolling_features, sj.ROLLING_FEATURES_SQL, ["series_id", "ts"]),
     (sj.data_quality, sj.DATA_QUALITY_SQL, ["series_id"]),
     (sj.to_local, sj.LOCAL_TIME_SQL, ["series_id", "ts"]),
+    (sj.model_series, sj.MODEL_SERIES_SQL, ["series_id", "ts"]),
 ]
 
 

@@ -123,6 +123,15 @@ def hourly_series(readings: DataFrame, key: str = KEY) -> DataFrame:
     return hourly_series_from_hourly(hourly_stats(readings, key), key)
 
 
+def model_series(readings: DataFrame, key: str = KEY) -> DataFrame:
+    """Series as a model reads it: the latest version per timestamp on an hourly grid, with no
+    averaging and no filling.  Only readings stamped on the hour lie on the grid; hours without
+    one are null rows between the first and last on-the-hour reading."""
+    latest = dedupe_last(readings, key)
+    on_hour = latest.where(F.col("ts") == F.date_trunc("hour", F.col("ts")))
+    return _grid(on_hour.select(key, "ts", F.col("value").alias("y")), key, trim=False).select(key, "ts", "y")
+
+
 def trim_trailing_nulls(grid: DataFrame, key: str = KEY) -> DataFrame:
     """Per series: last hour with a value, number of grid hours after it, and the grid end."""
     agg = grid.groupBy(key).agg(

@@ -52,6 +52,11 @@ def fill_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.fill_grid(hourly)
 
 
+def model_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure_session(spark)
+    return S.model_series(read_readings(spark, data_dir))
+
+
 def trim_trailing_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     configure_session(spark)
     hourly = S.hourly_stats(read_readings(spark, data_dir))
@@ -252,3 +257,9 @@ LOCAL_TIME_SQL = HOURLY_CTE + """
 SELECT series_id, ts, y, timezone('Europe/Berlin', ts AT TIME ZONE 'UTC') AS local_ts,
        CAST(round(epoch(timezone('Europe/Berlin', ts AT TIME ZONE 'UTC') - ts) / 60) AS INTEGER) AS utc_offset_minutes
 FROM series"""
+
+MODEL_SERIES_SQL = HOURLY_CTE + """,
+on_hour AS (SELECT series_id, ts, value AS y FROM kept WHERE ts = date_trunc('hour', ts)),
+span AS (SELECT series_id, min(ts) AS a, max(ts) AS b FROM on_hour GROUP BY ALL),
+mgrid AS (SELECT series_id, unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS ts FROM span)
+SELECT g.series_id, g.ts, o.y FROM mgrid g LEFT JOIN on_hour o USING (series_id, ts)"""
