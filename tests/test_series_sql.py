@@ -20,6 +20,9 @@ CASES = [
     (sj.data_quality, sj.DATA_QUALITY_SQL, ["series_id"]),
     (sj.to_local, sj.LOCAL_TIME_SQL, ["series_id", "ts"]),
     (sj.model_series, sj.MODEL_SERIES_SQL, ["series_id", "ts"]),
+    (sj.holiday_calendar, sj.HOLIDAY_CALENDAR_SQL, ["holiday_date"]),
+    (sj.calendar_columns, sj.CALENDAR_COLUMNS_SQL, ["series_id", "ts"]),
+    (sj.cyclic_features, sj.CYCLIC_FEATURES_SQL, ["series_id", "ts"]),
 ]
 
 

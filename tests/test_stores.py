@@ -162,3 +162,14 @@ def test_retention_keeps_newest_issue_dates(spark):
 
 
 
+
+
+def test_hourly_series_upsert_rerun(spark, small_dir):
+    from voltline.plans import series_jobs
+
+    table = os.path.join(tempfile.mkdtemp(prefix="voltline-table-"), "series")
+    n = series_jobs.hourly_load_series(spark, small_dir, series_table=table).count()
+    series_jobs.hourly_load_series(spark, small_dir, series_table=table)
+    stored = read_series_table(spark, table)
+    assert stored.count() == n
+    assert stored.select("series_id", "ts").distinct().count() == n

@@ -32,8 +32,15 @@ def load_prepared_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(filled_grid(load_hourly_series(spark, data_dir)))
 
 
-def hourly_load_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_hourly_series(spark, data_dir)
+def hourly_load_series(spark: SparkSession, data_dir: str, series_table: str | None = None) -> DataFrame:
+    """The clean hourly series; with ``series_table`` the rows are also upserted into that
+    table by ``(series_id, ts)`` (a rerun adds no duplicates)."""
+    series = load_hourly_series(spark, data_dir)
+    if series_table:
+        from voltline.sources.series_store import upsert
+
+        upsert(series, series_table)
+    return series
 
 
 def dedupe_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,3 +270,43 @@ on_hour AS (SELECT series_id, ts, value AS y FROM kept WHERE ts = date_trunc('ho
 span AS (SELECT series_id, min(ts) AS a, max(ts) AS b FROM on_hour GROUP BY ALL),
 mgrid AS (SELECT series_id, unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS ts FROM span)
 SELECT g.series_id, g.ts, o.y FROM mgrid g LEFT JOIN on_hour o USING (series_id, ts)"""
+
+# Nationwide holidays stated in SQL: fixed dates, Easter-based dates by the Gregorian computus,
+# Reformation Day in 2017 and Repentance Day up to 1994, for every local year of the data.
+HOLIDAYS_CTE = HOURLY_CTE + """,
+years AS (SELECT DISTINCT CAST(year(timezone('Europe/Berlin', ts AT TIME ZONE 'UTC')) AS INTEGER) AS y FROM series),
+c1 AS (SELECT y, y % 19 AS a, y // 100 AS b, y % 100 AS c FROM years),
+c2 AS (SELECT *, b // 4 AS d, b % 4 AS e, (b + 8) // 25 AS f, c // 4 AS i, c % 4 AS k FROM c1),
+c3 AS (SELECT *, (19 * a + b - d - (b - f + 1) // 3 + 15) % 30 AS h FROM c2),
+c4 AS (SELECT *, (32 + 2 * e + 2 * i - h - k) % 7 AS l FROM c3),
+c5 AS (SELECT *, (a + 11 * h + 22 * l) // 451 AS m FROM c4),
+easter AS (SELECT y, make_date(y, (h + l - 7 * m + 114) // 31, (h + l - 7 * m + 114) % 31 + 1) AS es FROM c5),
+holidays AS (
+    SELECT DISTINCT holiday_date FROM (
+        SELECT make_date(y, mm, dd) AS holiday_date
+        FROM years, (VALUES (1, 1), (5, 1), (10, 3), (12, 25), (12, 26)) AS f(mm, dd)
+        UNION ALL SELECT CAST(es + to_days(o) AS DATE) FROM easter, (VALUES (-2), (1), (39), (50)) AS t(o)
+        UNION ALL SELECT make_date(y, 10, 31) FROM years WHERE y = 2017
+        UNION ALL SELECT CAST(make_date(y, 11, 22) - to_days((isodow(make_date(y, 11, 22)) - 1 - 2 + 7) % 7) AS DATE)
+                  FROM years WHERE y <= 1994))
+"""
+
+HOLIDAY_CALENDAR_SQL = HOLIDAYS_CTE + "SELECT holiday_date FROM holidays"
+
+CALENDAR_COLUMNS_SQL = HOLIDAYS_CTE + """,
+loc AS (SELECT *, timezone('Europe/Berlin', ts AT TIME ZONE 'UTC') AS lw FROM series)
+SELECT series_id, ts, y, CAST(isodow(lw) - 1 AS INTEGER) AS dow, CAST(hour(lw) AS INTEGER) AS hour,
+       CAST(month(lw) AS INTEGER) AS month,
+       CAST(lw AS DATE) IN (SELECT holiday_date FROM holidays) AS is_hol,
+       CAST(24 * (isodow(lw) - 1) + hour(lw) AS INTEGER) AS h_w
+FROM loc"""
+
+CYCLIC_FEATURES_SQL = HOLIDAYS_CTE + """,
+loc AS (SELECT *, timezone('Europe/Berlin', ts AT TIME ZONE 'UTC') AS lw FROM series)
+SELECT series_id, ts,
+       sin(2 * pi() * hour(lw) / 24) AS hour_sin, cos(2 * pi() * hour(lw) / 24) AS hour_cos,
+       sin(2 * pi() * (isodow(lw) - 1) / 7) AS dow_sin, cos(2 * pi() * (isodow(lw) - 1) / 7) AS dow_cos,
+       sin(2 * pi() * (month(lw) - 1) / 12) AS month_sin, cos(2 * pi() * (month(lw) - 1) / 12) AS month_cos,
+       CAST(isodow(lw) >= 6 AS INTEGER) AS is_weekend,
+       CAST(CAST(lw AS DATE) IN (SELECT holiday_date FROM holidays) AS INTEGER) AS is_holiday
+FROM loc"""
