@@ -183,9 +183,7 @@ def retain_runs(runs: DataFrame, days_to_keep: int = 2) -> DataFrame:
 def write_runs(runs: DataFrame, path: str) -> None:
     """Write run rows into the store, replacing only the ``(issue_date, series_id)`` partitions
     present in ``runs`` (a rerun of the same issue replaces it)."""
-    spark = runs.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    runs.write.mode("overwrite").partitionBy("issue_date", KEY).parquet(path)
+    runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("issue_date", KEY).parquet(path)
 
 
 def write_run_sidecars(runs: DataFrame, path: str) -> None:
@@ -196,6 +194,4 @@ def write_run_sidecars(runs: DataFrame, path: str) -> None:
         F.regexp_replace("file_name", r"\.csv$", ".meta.json").alias("meta_file"),
         *[c for c in runs.columns if c in set(META_COLUMNS + ["order", "seasonal_order", "issue_date"])],
     ).distinct()
-    spark = runs.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    side.write.mode("overwrite").partitionBy("issue_date", KEY).json(path)
+    side.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("issue_date", KEY).json(path)
