@@ -183,15 +183,26 @@ def forecast_from_params(
     key: str = KEY,
     z: float = Z95,
     how: str = "inner",
+    m: int | None = None,
 ) -> DataFrame:
     """Forecast ``H`` steps after each fold's cutoff from parameters per fold.
 
     ``params``: key, k, phi, b_weekend, b_hol, sigma2, m.  ``folds``: fold table.  Extra tags
     (``actual``, ``sn168``) are looked up in the same join.  Output: key, k, cutoff, h, ts,
     yhat, lo, hi and one column per extra tag.  With ``how="left"`` folds without parameters
-    keep their steps with null forecasts.
+    keep their steps with null forecasts.  ``m`` fixes the season for every fold; otherwise it
+    is read from ``params``.
+
+    The lookup requests are built without the fitted parameters, which are joined once at the
+    end, so a fit that runs in Python is evaluated once.
     """
-    steps = fold_steps(folds, spec.H).join(params, [key, "k"], how)
+    base = fold_steps(folds, spec.H)
+    if m is None:
+        steps = base.join(params.select(key, "k", "m"), [key, "k"], how)
+        fitted = params.drop("m")
+    else:
+        steps = base.withColumn("m", F.lit(int(m)))
+        fitted = params.drop("m") if "m" in params.columns else params
     mh = F.col("m")
     reqs = [
         steps.select(key, "k", "h", F.lit("src").alias("tag"), tc.plus_hours("ts", -mh).alias("need_ts"), "lower"),
@@ -222,7 +233,7 @@ def forecast_from_params(
         (cw - cwm).alias("_cw"),
         (ch - chm).alias("_ch"),
     )
-    j = steps.join(vals, [key, "k", "h"], "left")
+    j = steps.join(vals, [key, "k", "h"], "left").join(fitted, [key, "k"], how)
     bw, bh, phi = F.col("b_weekend"), F.col("b_hol"), F.col("phi")
     r_T = F.col("last") - F.col("lastm") - (bw * F.col("_cw") + bh * F.col("_ch"))
     h = F.col("h")
@@ -238,6 +249,8 @@ def forecast_from_params(
         "ts",
         F.when(h <= mh, yhat).alias("yhat"),
         half.alias("_half"),
+        "phi",
+        "sigma2",
         *[F.col(t) for t in extra_tags],
     )
     return out.withColumn("lo", F.col("yhat") - F.col("_half")).withColumn("hi", F.col("yhat") + F.col("_half")).drop(

@@ -44,16 +44,14 @@ def refit(series: DataFrame, win_days: int = 90, H: int = 24, m: int = SARIMA_SE
     folds = fold_table(series, spec)
     fit = sar.fit_moments(sar.sarima_moments(series, spec, m), m).where(F.col("fit_ok"))
     params = fit.withColumn("m", F.lit(int(m)))
-    fc = sar.forecast_from_params(series, spec, params, folds)
+    fc = sar.forecast_from_params(series, spec, params, folds, m=m)
     return fc, params
 
 
 def sarima_refit(spark: SparkSession, data_dir: str, win_days: int = 90, H: int = 24) -> DataFrame:
     series = load_prepared_series(spark, data_dir)
-    fc, params = refit(series, win_days, H)
-    return fc.join(params.select(KEY, "phi", "sigma2"), KEY).select(
-        KEY, F.col("h").cast("int").alias("step"), "ts", "yhat", "lo", "hi", "phi", "sigma2"
-    )
+    fc, _ = refit(series, win_days, H)
+    return fc.select(KEY, F.col("h").cast("int").alias("step"), "ts", "yhat", "lo", "hi", "phi", "sigma2")
 
 
 def save_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, model_path: str | None = None) -> DataFrame:
@@ -105,7 +103,7 @@ def sarima_backtest(series: DataFrame, spec: FoldSpec, m: int = SARIMA_SEASON) -
     folds = fold_table(series, spec)
     fit = sar.fit_moments(sar.sarima_moments(series, spec, m), m)
     params = fit.where(F.col("fit_ok")).withColumn("m", F.lit(int(m)))
-    fc = sar.forecast_from_params(series, spec, params, folds, extra_tags=("actual", "sn168"), how="left")
+    fc = sar.forecast_from_params(series, spec, params, folds, extra_tags=("actual", "sn168"), how="left", m=m)
     fc = fc.join(mase_scales(series, spec, 168), [KEY, "k"], "left")
     scores = score(fc, [KEY, "k"], y="actual", base="sn168", lo="lo", hi="hi", nominal=0.95, min_coverage=0.8, mase_scale="scale")
     status = folds.join(fit, [KEY, "k"], "left").select(
