@@ -334,3 +334,16 @@ SELECT series_id, file_name, points_compared, expected_points,
        CASE WHEN valid THEN pi_cov END AS PI_coverage_pct, CASE WHEN valid THEN pi_w END AS PI_mean_width,
        CASE WHEN valid THEN pi_cov - 95 END AS PI_calibration_error_pct
 FROM v"""
+
+RUN_SUMMARY_SQL = f"""
+WITH scores AS ({STORED_RUN_SCORES_SQL})
+SELECT series_id,
+       round(avg(points_compared), 3) AS points_compared, round(avg(expected_points), 3) AS expected_points,
+       round(avg(coverage_pct), 3) AS coverage_pct, round(avg(MAE), 3) AS MAE, round(avg(sMAPE), 3) AS sMAPE,
+       round(avg(MAE_base), 3) AS MAE_base, round(avg(gain), 3) AS gain,
+       round(avg(PI_coverage_pct), 3) AS PI_coverage_pct, round(avg(PI_mean_width), 3) AS PI_mean_width,
+       round(avg(PI_calibration_error_pct), 3) AS PI_calibration_error_pct, count(*) AS folds
+FROM scores WHERE valid GROUP BY ALL"""
+
+ALIGN_SQL = STORED_RUN_SCORES_SQL.split("agg AS (")[0].rstrip().rstrip(",") + """
+SELECT series_id, file_name, t AS ts, yhat, yhat_snaive, lo, hi, y FROM aligned"""

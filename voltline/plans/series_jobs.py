@@ -310,3 +310,21 @@ SELECT series_id, ts,
        CAST(isodow(lw) >= 6 AS INTEGER) AS is_weekend,
        CAST(CAST(lw AS DATE) IN (SELECT holiday_date FROM holidays) AS INTEGER) AS is_holiday
 FROM loc"""
+
+EXOG_FLAGS_SQL = HOLIDAYS_CTE.replace(
+    "years AS (SELECT DISTINCT CAST(year(timezone('Europe/Berlin', ts AT TIME ZONE 'UTC')) AS INTEGER) AS y FROM series)",
+    "years AS (SELECT DISTINCT CAST(year(timezone('Europe/Berlin', ts AT TIME ZONE 'UTC')) AS INTEGER) AS y FROM "
+    "(SELECT ts FROM series UNION ALL SELECT ts + INTERVAL 24 HOUR FROM series))",
+) + """,
+rows_ AS (SELECT series_id, ts, false AS is_future FROM series
+          UNION ALL
+          SELECT series_id, max(ts) + to_hours(CAST(h AS BIGINT)), true
+          FROM series, range(1, 25) AS r(h) GROUP BY series_id, h),
+loc AS (SELECT *, timezone('Europe/Berlin', ts AT TIME ZONE 'UTC') AS lw FROM rows_)
+SELECT series_id, ts, is_future, CAST(isodow(lw) >= 6 AS INTEGER) AS is_weekend,
+       CAST(CAST(lw AS DATE) IN (SELECT holiday_date FROM holidays) AS INTEGER) AS is_hol
+FROM loc"""
+
+TIME_RANGE_SQL = HOURLY_CTE + """
+SELECT series_id, ts, y FROM series
+WHERE ts >= TIMESTAMP '2025-01-25 00:00:00' AND ts <= TIMESTAMP '2026-01-25 00:00:00'"""
