@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from voltline.operators import baselines as B
 from voltline.operators import series as S
-from voltline.operators.quality import data_quality, duplicate_counts
+from voltline.operators.quality import data_quality_from_hourly
 from voltline.plans import DEFAULT_AS_OF
 from voltline.plans.forest_jobs import forest_refit_forecast
 from voltline.plans.model_jobs import refit, sarima_forecast
@@ -30,7 +30,7 @@ def on_demand_forecast(
     configure_session(spark)
     hourly = S.hourly_stats(read_readings(spark, data_dir))
     series = cut_lineage(filled_grid(S.hourly_series_from_hourly(hourly)))
-    quality = data_quality(series, duplicate_counts(hourly), as_of).select(KEY, "coverage_last_pct", "lag_hours")
+    quality = data_quality_from_hourly(hourly, as_of).select(KEY, "coverage_last_pct", "lag_hours")
     window = S.training_window(series, win_days)
     base = (
         B.naive_forecast(window, H).withColumnRenamed("yhat", "yhat_naive")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.functions import timecols as tc
 from voltline.operators import monitoring as mon
 from voltline.operators.scoring import score
 from voltline.operators.scoring import summarize_scores as _summarize
@@ -152,10 +151,6 @@ def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.model_card(models, validation_store(spark, data_dir))
 
 
-def as_of_column(as_of) -> F.Column:
-    return tc.ts_literal(tc.python_instant(as_of))
-
-
 # Reference SQL (DuckDB) for the run, log and model jobs, over views named after the tables.
 def _num(c: str) -> str:
     v = f"TRY_CAST(trim(CAST({c} AS VARCHAR)) AS DOUBLE)"
