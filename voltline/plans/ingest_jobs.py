@@ -107,3 +107,17 @@ ok AS (SELECT * FROM p WHERE s IS NOT NULL AND list_bool_and(list_transform(s, l
 SELECT landing_id, filter_id, region, resolution, block_start_ms,
        make_timestamp(CAST(pair[1] AS BIGINT) * 1000) AS ts, pair[2] AS value
 FROM (SELECT *, unnest(s) AS pair FROM ok)"""
+
+INGEST_SQL = f"""
+WITH chosen AS ({BLOCK_SELECTION_SQL}),
+pairs AS ({PAYLOAD_PAIRS_SQL}),
+sel AS (SELECT p.* FROM pairs p JOIN chosen c USING (filter_id, region, resolution, block_start_ms)),
+latest AS (SELECT filter_id || '_' || region || '_' || resolution AS series_id, ts, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY filter_id, region, resolution, ts ORDER BY landing_id DESC) AS rn
+    FROM sel) WHERE rn = 1),
+hourly AS (SELECT series_id, date_trunc('hour', ts) AS ts, avg(value) AS y FROM latest GROUP BY ALL),
+bounds AS (SELECT series_id, min(ts) AS t0, max(ts) AS t1, max(ts) FILTER (WHERE y IS NOT NULL) AS tv
+           FROM hourly GROUP BY ALL),
+grid AS (SELECT series_id, unnest(generate_series(t0, coalesce(tv, t1), INTERVAL 1 HOUR)) AS ts FROM bounds)
+SELECT g.series_id, g.ts, h.y FROM grid g LEFT JOIN hourly h USING (series_id, ts)
+WHERE g.ts >= TIMESTAMP '2025-01-25 00:00:00' AND g.ts <= TIMESTAMP '2026-01-25 00:00:00'"""
