@@ -31,13 +31,15 @@ def profile(periods: DataFrame, slot: str, key: str = KEY) -> DataFrame:
     agg = cal.groupBy(key, slot).agg(
         F.avg(F.when(F.col("period") == "current", F.col("y"))).alias("y_mean"),
         F.avg(F.when(F.col("period") == "prior", F.col("y"))).alias("y_mean_prev"),
+        F.count_if(F.col("period") == "current").alias("_n_current"),
     )
     n = SLOTS[slot]
     first = 1 if slot == "month" else 0
+    # the spine comes from the aggregate itself: series with at least one current row
     spine = (
-        periods.where(F.col("period") == "current")
-        .select(key)
-        .distinct()
+        agg.groupBy(key)
+        .agg(F.sum("_n_current").alias("_n"))
+        .where(F.col("_n") > 0)
         .select(key, F.explode(F.sequence(F.lit(first), F.lit(first + n - 1))).alias(slot))
     )
     return spine.join(agg, [key, slot], "left").select(key, F.col(slot).cast("int").alias(slot), "y_mean", "y_mean_prev")
