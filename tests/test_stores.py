@@ -173,3 +173,36 @@ def test_hourly_series_upsert_rerun(spark, small_dir):
     stored = read_series_table(spark, table)
     assert stored.count() == n
     assert stored.select("series_id", "ts").distinct().count() == n
+
+
+def test_relanded_block_revises_series_table(spark):
+    block = dt.datetime(2025, 12, 29, 0, 0)
+    t0 = _ms(dt.datetime(2025, 12, 31, 23, 0))
+    first = [[t0 + i * 3_600_000, v] for i, v in enumerate([10.0, 20.0, 30.0])]
+    revised = [[t0 + i * 3_600_000, v] for i, v in enumerate([10.0, 25.0, 30.0])]
+    index = spark.createDataFrame(
+        [("410", "DE", "hour", dt.datetime(2026, 1, 2), [_ms(block)])],
+        "filter_id string, region string, resolution string, fetched_at timestamp, timestamps array<bigint>",
+    )
+    schema = "landing_id long, filter_id string, region string, resolution string, block_start_ms long, landed_at timestamp, payload string"
+    table = os.path.join(tempfile.mkdtemp(prefix="voltline-feed-table-"), "series")
+    args = dict(as_of="2026-01-02 00:00:00", start="2026-01-01 00:00", end="2026-01-01 02:00", series_table=table)
+
+    def land(rows):
+        d = tempfile.mkdtemp(prefix="voltline-feed-")
+        index.write.parquet(os.path.join(d, "feed_index.parquet"))
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(d, "feed_blocks.parquet"))
+        return d
+
+    d1 = land([(1, "410", "DE", "hour", _ms(block), dt.datetime(2026, 1, 1, 3), json.dumps({"series": first}))])
+    ingest_jobs.ingest_load_series(spark, d1, **args).count()
+    d2 = land(
+        [
+            (1, "410", "DE", "hour", _ms(block), dt.datetime(2026, 1, 1, 3), json.dumps({"series": first})),
+            (2, "410", "DE", "hour", _ms(block), dt.datetime(2026, 1, 1, 9), json.dumps({"series": revised})),
+        ]
+    )
+    ingest_jobs.ingest_load_series(spark, d2, **args).count()
+    ingest_jobs.ingest_load_series(spark, d2, **args).count()
+    got = [r.y for r in read_series_table(spark, table).orderBy("ts").collect()]
+    assert got == [10.0, 25.0, 30.0]
