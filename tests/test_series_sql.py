@@ -23,6 +23,7 @@ CASES = [
     (sj.holiday_calendar, sj.HOLIDAY_CALENDAR_SQL, ["holiday_date"]),
     (sj.calendar_columns, sj.CALENDAR_COLUMNS_SQL, ["series_id", "ts"]),
     (sj.cyclic_features, sj.CYCLIC_FEATURES_SQL, ["series_id", "ts"]),
+    (sj.holidays_in_range, sj.HOLIDAYS_IN_RANGE_SQL, ["series_id", "holiday_date"]),
 ]
 
 

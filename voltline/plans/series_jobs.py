@@ -328,3 +328,8 @@ FROM loc"""
 TIME_RANGE_SQL = HOURLY_CTE + """
 SELECT series_id, ts, y FROM series
 WHERE ts >= TIMESTAMP '2025-01-25 00:00:00' AND ts <= TIMESTAMP '2026-01-25 00:00:00'"""
+
+HOLIDAYS_IN_RANGE_SQL = HOLIDAYS_CTE + """
+SELECT DISTINCT series_id, CAST(timezone('Europe/Berlin', ts AT TIME ZONE 'UTC') AS DATE) AS holiday_date
+FROM series
+WHERE CAST(timezone('Europe/Berlin', ts AT TIME ZONE 'UTC') AS DATE) IN (SELECT holiday_date FROM holidays)"""
