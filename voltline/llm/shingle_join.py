@@ -36,6 +36,7 @@ while BANDS[-1] < 1 << 40:
 BANDS = np.array(BANDS, np.int64)
 WIDESPREAD = 0.005
 ENTRIES_PER_PART = 2_000_000
+FILTER_BITS = 1 << 26
 SETS_PER_BLOCK, SHINGLES_PER_BLOCK = 2_000, 4_000_000
 
 PROFILE = "doc_id bigint, n bigint, key bigint, sketch binary, widespread array<bigint>, times array<bigint>"
@@ -255,13 +256,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     blocks = _in_blocks(members, "hub", F.count("*") / SETS_PER_BLOCK)
     possible = components(blocks.groupBy("hub", "x", "y").applyInArrow(_possible, "a bigint, b bigint"))
 
-    def with_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+    chosen = stored(possible.select(F.col("node").alias("key"), F.col("root").alias("cluster")).join(sets.select("key", "doc_id", "n"), "key"), "clusters")
+    # A bitmap of fixed size keeps most other documents out of the next shuffle; the join is what decides.
+    slot = F.col("key").bitwiseXOR(F.col("doc_id")).bitwiseAND(F.lit(FILTER_BITS - 1))
+    bits = chosen.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast((key ^ doc_id) & 63 as int))")).alias("bits")).toArrow()
+    filled = np.zeros(FILTER_BITS // 64, np.int64)
+    filled[np.asarray(bits["at"])] = np.asarray(bits["bits"])
+    filled = spark.sparkContext.broadcast(filled)
+
+    def chosen_sets(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         found, offsets = shingle_sets(batch)
-        return pa.RecordBatch.from_arrays([batch["key"], batch["cluster"], pa.array(np.diff(offsets), pa.int64()), pa.array([found[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())], names=["key", "cluster", "n", "shingles"])
+        keys, ids = set_keys(found, offsets).view(np.int64), np.asarray(batch["doc_id"].fill_null(0))
+        at = (keys ^ ids) & (FILTER_BITS - 1)
+        hit = np.flatnonzero(filled.value[at >> 6] >> (at & 63) & 1)
+        packed = pa.array([found[offsets[i] : offsets[i + 1]].tobytes() for i in hit], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(keys[hit]), packed], names=["doc_id", "key", "shingles"])
 
-    chosen = stored(possible.select(F.col("node").alias("key"), F.col("root").alias("cluster")).join(sets.select("key", "doc_id", "n"), "key"), "clusters")
-    texts = docs.join(chosen.select("doc_id", "key", "cluster"), "doc_id")
-    clustered = map_slices(texts, with_shingles, "key bigint, cluster bigint, n bigint, shingles binary")
+    clustered = map_slices(docs, chosen_sets, "doc_id bigint, key bigint, shingles binary").join(chosen.select("doc_id", "key", "cluster"), ["doc_id", "key"])
     sizes = chosen.groupBy("cluster").agg(F.greatest(F.lit(1), F.ceil(F.sum("n") / SHINGLES_PER_BLOCK)).cast("int").alias("c"))
     own = clustered.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("key"), "c")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("c") - 1)))
     own = own.select("cluster", "key", "shingles", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
