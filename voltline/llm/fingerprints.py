@@ -78,12 +78,15 @@ def near_pairs(prints: DataFrame, radius: int = RADIUS, key_blocks: int = KEY_BL
     edges = [32 * i // blocks for i in range(blocks + 1)]
     block = [F.substring("fingerprint", a + 1, b - a) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     tables = F.array(*(F.xxhash64(F.lit(n), *(block[i] for i in chosen)) for n, chosen in enumerate(combinations(range(blocks), key_blocks))))
-    rows = prints.select("fingerprint").where("fingerprint is not null").distinct().select("fingerprint", F.explode(tables).alias("slot"))
-    # Only slots with company are joined.
-    shared = rows.groupBy("slot").agg(F.count("*").alias("n")).where("n > 1").select("slot")
-    rows = rows.join(shared, "slot")
-    pairs = rows.withColumnRenamed("fingerprint", "a").join(rows.withColumnRenamed("fingerprint", "b"), "slot").where("a < b")
-    return pairs.withColumn("distance", distance("a", "b")).where(F.col("distance") <= radius).select("a", "b", "distance").distinct()
+    packed = [F.shiftleft(high, 32).bitwiseOR(low) for high, low in (_halves("fingerprint")[:2], _halves("fingerprint")[2:])]
+    rows = prints.select("fingerprint").where("fingerprint is not null").distinct().select(F.struct(*(p.alias(n) for p, n in zip(packed, "pq", strict=True))).alias("a"), F.explode(tables).alias("slot"))
+    # Only slots with company are joined; the count and the join share one shuffle.
+    rows = rows.withColumn("n", F.count("*").over(Window.partitionBy("slot"))).where("n > 1").select("slot", "a")
+    pairs = rows.join(rows.withColumnRenamed("a", "b"), "slot").where("a < b")
+    pairs = pairs.withColumn("distance", F.expr("bit_count(a.p ^ b.p) + bit_count(a.q ^ b.q)")).where(F.col("distance") <= radius)
+    text = lambda c: F.lower(F.concat(*(F.lpad(F.hex(f"{c}.{half}"), 16, "0") for half in "pq")))
+    pairs = pairs.select("a", "b", "distance").distinct().select(text("a").alias("a"), text("b").alias("b"), "distance")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")
 
 
 def successors(ids: DataFrame) -> DataFrame:
