@@ -110,12 +110,17 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat an id, the one whose text sorts first counts.  Null texts are empty.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("g", F.shiftright("doc_id", NEIGHBOURS))
+    if dict(docs.dtypes)["doc_id"] != "bigint":
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    # No cast or alias of the id here: with one, Spark would not see that the branches below can share a shuffle.
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("g", F.shiftright("doc_id", NEIGHBOURS))
     order = Window.partitionBy("g").orderBy("doc_id", "text")
-    single = rows.withColumn("before", F.lag("doc_id").over(order)).withColumn("at", F.row_number().over(order)).where("at = 1 or not before <=> doc_id")
+    # A running count, unlike row_number(), lets all branches below share one shuffle of the texts.
+    counted = F.count(F.lit(1)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    single = rows.withColumn("before", F.lag("doc_id").over(order)).withColumn("at", counted).where("at = 1 or not before <=> doc_id")
     linked = single.withColumn("next_id", F.lead("doc_id").over(order)).withColumn("next_text", F.lead("text").over(order)).select("doc_id", "text", "next_id", "next_text", "at")
     firsts = linked.where("at = 1").select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
-    lasts = linked.where("next_id is null").select("doc_id", "text").join(successors(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"))), "doc_id", "left").join(firsts, "next_id", "left")
+    lasts = linked.where("next_id is null").select("doc_id", "text").join(successors(docs.select("doc_id")), "doc_id", "left").join(firsts, "next_id", "left")
     return linked.where("next_id is not null").drop("at").unionByName(lasts)
 
 
