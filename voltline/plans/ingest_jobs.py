@@ -17,11 +17,11 @@ KEY = "series_id"
 
 
 def select_blocks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, start=None, end=None) -> DataFrame:
-    """Blocks per feed overlapping the range; ``start``/``end`` are instants (default one
-    calendar year up to ``as_of``)."""
+    """Blocks per feed overlapping the range; ``start``/``end`` are instants; ``end`` defaults to
+    ``as_of`` and ``start`` to one calendar year before ``end``."""
     configure_session(spark)
     if start is None or end is None:
-        lo, hi = fd.default_range(as_of, None, None)
+        lo, hi = fd.default_range(as_of if end is None else end)
         start = lo if start is None else start
         end = hi if end is None else end
     return fd.select_blocks(read_table(spark, data_dir, "feed_index"), as_of, fd.epoch_ms(start), fd.epoch_ms(end))

@@ -141,7 +141,7 @@ def backtest_sarima(
     out = backtest_sarima_summary(load_prepared_series(spark, data_dir), spec)
     if validation_path:
         recs = md.validation_records(
-            out.withColumnRenamed("gain_mean", "gain"),
+            out.withColumnRenamed("gain_pooled", "gain"),
             tc.ts_literal(tc.python_instant(as_of)),
             {"train_window_days": win_days, "eval_days": eval_days, "H": 24},
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltline.session import configure_session, scratch_path
@@ -14,6 +16,7 @@ def stream_hourly_load(spark: SparkSession, data_dir: str, state_dir: str | None
     session's checkpoint directory)."""
     configure_session(spark)
     state = state_dir or scratch_path(spark, "hourly-stream")
-    query = start_hourly_stream(spark, data_dir, state, file_glob="load_readings.parquet")
+    # As a pattern, the name may stand for a single file or a folder of files.
+    query = start_hourly_stream(spark, os.path.join(data_dir, "{load_readings.parquet}"), state)
     query.awaitTermination()
     return hourly_table(spark, state)

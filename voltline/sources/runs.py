@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voltline.functions import timecols as tc
 
 KEY = "series_id"
-RUN_NAME_PATTERN = r"^(\d{4}-\d{2}-\d{2}_\d{4})\.(csv|meta\.json)$"
+RUN_NAME_PATTERN = r"^(\d{4}-\d{2}-\d{2}_\d{4})\.(csv|meta\.json)\z"
 FORECAST_COLUMNS = ["yhat", "yhat_snaive", "lo", "hi"]
 META_COLUMNS = [
     "model_name",
@@ -104,9 +104,10 @@ def parse_int_list(text, n: int) -> Column:
     t = F.regexp_replace(tc.col(text), r"\s", "")
     readable = t.rlike(r"^[\[(]-?\d+(,-?\d+)*[\])]$") | t.rlike(r"^[\[(][\])]$")
     inner = F.regexp_replace(t, r"^[\[(]|[\])]$", "")
-    items = F.when(inner == "", F.array().cast("array<int>")).otherwise(F.split(inner, ",").cast("array<int>"))
+    items = F.when(inner == "", F.array().cast("array<int>")).otherwise(F.transform(F.split(inner, ","), lambda x: x.try_cast("int")))
     padded = F.concat(items, F.array_repeat(F.lit(None).cast("int"), F.lit(n)))
-    return F.when(readable, F.slice(padded, 1, n))
+    # A number too large for an integer makes the whole text unreadable.
+    return F.when(readable & F.forall(items, lambda x: x.isNotNull()), F.slice(padded, 1, n))
 
 
 def tuple_text(items: Column, n: int) -> Column:

@@ -41,11 +41,12 @@ def merge_batch(batch: DataFrame, readings_path: str, hourly_path: str) -> None:
     # joins carry the table's day partition, so only the days a batch touches are read
     latest = latest.withColumn(PARTITION, F.to_date("ts"))
     if _exists(spark, readings_path):
+        # Equal versions stay: a batch replayed after a stop must still write its hours.
         stored = spark.read.parquet(readings_path).select(
             KEY, "ts", PARTITION, F.col("value").alias("_v"), F.col("published_at").alias("_p")
         )
         latest = latest.join(stored, [KEY, "ts", PARTITION], "left").where(
-            F.col("_p").isNull() | (F.col("published_at") > F.col("_p"))
+            F.col("_p").isNull() | (F.col("published_at") >= F.col("_p"))
         ).drop("_v", "_p")
     # materialised: the readings table is rewritten below while these rows are still needed
     changed = cut_lineage(
@@ -69,7 +70,6 @@ def start_hourly_stream(
     state_dir: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ):
     """Start the stream over Parquet files landing in ``source_dir``; tables and the streaming
     checkpoint live under ``state_dir`` (shared storage on a cluster)."""
@@ -78,8 +78,6 @@ def start_hourly_stream(
     reader = spark.readStream.schema(READING_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_dir)
     writer = stream.writeStream.foreachBatch(lambda df, _id: merge_batch(df, readings_path, hourly_path)).option(
         "checkpointLocation", os.path.join(state_dir, "checkpoint")
