@@ -1,10 +1,17 @@
-"""Odd texts in run stores, many-file streams, replayed batches and ranges given by their end alone."""
+"""Odd texts in stores, revised and replayed data, stored forests and series too short for a backtest."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from voltline.functions.holidays import easter_date, is_public_holiday
+from voltline.plans import forest_jobs
 from voltline.plans.ingest_jobs import select_blocks
+from voltline.plans.series_jobs import hourly_load_series
 from voltline.plans.stream_jobs import stream_hourly_load
-from voltline.sources.runs import RUN_NAME_PATTERN, parse_int_list
+from voltline.sources.feeds import parse_blocks, unparseable_blocks
+from voltline.sources.runs import RUN_NAME_PATTERN, parse_int_list, parse_step_time
+from voltline.sources.series_store import read_series_table
 from voltline.streaming.hourly_stream import READING_SCHEMA, merge_batch
 
 AT = dt.datetime(2025, 1, 1, 5)
@@ -39,3 +46,51 @@ def test_range_with_only_an_end_starts_a_year_before_it(spark, tmp_path):
     spark.createDataFrame([("f", "r", "hour", AT, starts)], "filter_id string, region string, resolution string, fetched_at timestamp, timestamps array<bigint>").write.parquet(str(tmp_path / "feed_index.parquet"))
     found = select_blocks(spark, str(tmp_path), end=dt.datetime(2024, 1, 1)).collect()
     assert {r.block_start_ms for r in found} == set(starts[:2])
+
+
+def test_step_times_with_short_offsets_and_without_dates(spark):
+    texts = ["2026-01-01 19:00:00+01", "2026-01-01 19:00:00+0100", "2026-01-01T19:00:00+01:00", "2026-01-01 18:00:00Z", "2026-01-01 18:00:00", "10:00:00+01:00", "10:00:00", "soon"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in rows.orderBy("i").select(parse_step_time("t").cast("string")).collect()]
+    assert got == ["2026-01-01 18:00:00"] * 5 + [None] * 3
+
+
+def test_payloads_must_be_one_object_with_numbers(spark):
+    payloads = ['{"series": [[1000, 2.5], [2000, null]]}', '{"series": [[1000, 2.5]]} junk', '{"series": [[1000, 1]]} {"series": []}', '{"series": [[1000, "NaN"]]}', '{"series": [[1000, 1]]}, {}']
+    schema = "landing_id long, filter_id string, region string, resolution string, block_start_ms long, landed_at timestamp, payload string"
+    blocks = spark.createDataFrame([(i, "f", "r", "hour", 0, AT, p) for i, p in enumerate(payloads)], schema)
+    assert [(r.landing_id, r.value) for r in parse_blocks(blocks).collect()] == [(0, 2.5), (0, None)]
+    assert {r.landing_id for r in unparseable_blocks(blocks).collect()} == {1, 2, 3, 4}
+
+
+def test_withdrawn_last_hour_leaves_the_series_table(spark, tmp_path):
+    table = str(tmp_path / "series")
+    revised = _readings(spark).where(F.col("ts") == AT + dt.timedelta(hours=3)).withColumn("value", F.lit(None).cast("double")).withColumn("published_at", F.lit(AT + dt.timedelta(days=1)))
+    for name, rows in (("first", _readings(spark)), ("second", _readings(spark).unionByName(revised))):
+        rows.write.parquet(str(tmp_path / name / "load_readings.parquet"))
+        batch = hourly_load_series(spark, str(tmp_path / name), series_table=table)
+        assert sorted(read_series_table(spark, table).select(*batch.columns).collect()) == sorted(batch.collect())
+    assert batch.count() == 3
+
+
+def test_movable_holidays_outside_the_lookup_years(spark):
+    years = [1500, 1583, 2024, 2400, 2401, 2999]
+    days = spark.createDataFrame([(easter_date(y) + dt.timedelta(days=1),) for y in years], "d date")
+    assert all(r[0] for r in days.select(is_public_holiday(F.col("d"))).collect())
+
+
+def test_stored_forests_forecast_without_a_fit(spark, small_dir, tmp_path, monkeypatch):
+    table = str(tmp_path / "forests")
+    fitted = {r.series_id for r in forest_jobs.forest_fit(spark, small_dir, model_table=table).where("model is not null").collect()}
+    expected = sorted(forest_jobs.forest_forecast(spark, small_dir).collect(), key=str)
+    monkeypatch.setattr(forest_jobs.rf, "fold_forest_models", None)
+    got = sorted(forest_jobs.forest_forecast(spark, small_dir, model_table=table).collect(), key=str)
+    assert got == expected
+    assert {r.series_id for r in got} == fitted
+
+
+def test_window_backtest_keeps_short_series(spark, tmp_path):
+    rows = [("a", AT + dt.timedelta(hours=h), float(h % 24), "PT60M", AT, None, None) for h in range(240)]
+    spark.createDataFrame(rows, READING_SCHEMA).write.parquet(str(tmp_path / "load_readings.parquet"))
+    got = forest_jobs.backtest_windows(spark, str(tmp_path)).collect()
+    assert sorted((r.eval_days, r.MAE, r.gain, r.folds) for r in got) == [(7, None, None, 0), (14, None, None, 0), (30, None, None, 0)]

@@ -60,18 +60,18 @@ def easter_date(year: int):
     return _dt.date(year, n // 31, n % 31 + 1)
 
 
-# Years whose Easter date is looked up from a constant (generated by the computus above);
-# one folded array literal keeps the per-row code small.
+# Years whose Easter date is looked up from a constant (generated by the computus above), which is
+# cheaper per row; other years are computed.
 EASTER_FIRST_YEAR, EASTER_LAST_YEAR = 1583, 2400
 
 
 def easter_lookup(year: Column) -> Column:
-    """Easter Sunday of ``year`` from a constant array (null outside the covered years)."""
+    """Easter Sunday of ``year`` from a constant array, or from the computus outside its years."""
     dates = F.array(*[F.lit(easter_date(y)) for y in range(EASTER_FIRST_YEAR, EASTER_LAST_YEAR + 1)])
     y = year.cast("int")
     return F.when(
         y.between(EASTER_FIRST_YEAR, EASTER_LAST_YEAR), F.element_at(dates, y - EASTER_FIRST_YEAR + 1)
-    )
+    ).otherwise(easter_sunday(y))
 
 
 def repentance_day(year: Column) -> Column:

@@ -65,10 +65,11 @@ def ingest_load_series(
         "value",
         F.col("landing_id").alias("published_at"),
     )
-    series = S.hourly_series(readings).where((F.col("ts") >= tc.ts_literal(lo)) & (F.col("ts") <= tc.ts_literal(hi)))
     if series_table:
-        upsert(series, series_table)
-    return series
+        # The whole grid is written, so that values withdrawn at its end are overwritten with nulls.
+        grid = S.fill_grid(S.hourly_stats(readings)).select(KEY, "ts", "y")
+        upsert(S.filter_time_range(grid, lo, hi), series_table)
+    return S.filter_time_range(S.hourly_series(readings), lo, hi)
 
 
 def ingest_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, start=None, end=None) -> DataFrame:

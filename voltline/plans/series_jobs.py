@@ -39,7 +39,8 @@ def hourly_load_series(spark: SparkSession, data_dir: str, series_table: str | N
     if series_table:
         from voltline.sources.series_store import upsert
 
-        upsert(series, series_table)
+        # The whole grid is written, so that values withdrawn at its end are overwritten with nulls.
+        upsert(fill_grid(spark, data_dir).select("series_id", "ts", "y"), series_table)
     return series
 
 

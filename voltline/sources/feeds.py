@@ -50,10 +50,13 @@ def select_blocks(index: DataFrame, as_of, start_ms: int, end_ms: int) -> DataFr
 
 
 def _parsed(blocks: DataFrame) -> DataFrame:
-    parsed = F.from_json("payload", PAYLOAD_SCHEMA)
+    parsed = F.from_json("payload", PAYLOAD_SCHEMA, {"allowNonNumericNumbers": "false"})
     series = parsed["series"]
+    # Inside brackets, text after the object is an error or a second item.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>")) == 1
     well_formed = (
         series.isNotNull()
+        & alone
         & F.forall(series, lambda p: (F.size(p) == 2) & p[0].isNotNull())
         & F.col("payload").rlike(r'"series"\s*:')
     )

@@ -3,7 +3,7 @@ retention and writing.
 
 A run is identified by ``(series_id, file_name)`` where the name encodes the local issue
 minute as ``yyyy-MM-dd_HHmm.csv``.  The store is a Parquet table partitioned by
-``issue_date`` and ``series_id``, so rewriting one series' run touches one small partition.
+``issue_date`` and ``file_name``: issuing a run again replaces it, and other runs of that day stay.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltline.functions import timecols as tc
+from voltline.session import cut_lineage
+from voltline.sources.series_store import _exists
 
 KEY = "series_id"
 RUN_NAME_PATTERN = r"^(\d{4}-\d{2}-\d{2}_\d{4})\.(csv|meta\.json)\z"
@@ -64,10 +66,13 @@ def stored_runs(issued: DataFrame, tz: str = tc.DEFAULT_TZ) -> DataFrame:
 
 def parse_step_time(text, naive_tz: str = "UTC") -> Column:
     """Instant of a step time given as text: an offset is honoured, naive text is taken in
-    ``naive_tz``; unparseable text gives null."""
-    t = F.trim(tc.col(text))
-    has_offset = t.rlike(r"([+-]\d{2}:?\d{2}|Z)$")
-    aware = t.try_cast("timestamp")
+    ``naive_tz``; unparseable text and times without a date give null."""
+    trimmed = F.trim(tc.col(text))
+    t = F.when(trimmed.rlike(r"^\d{4}-"), trimmed)
+    has_offset = t.rlike(r":\d{2}(\.\d+)?\s*([+-]\d{2}(:?\d{2})?|Z)$")
+    # Offsets come as +01, +0100 or +01:00; the first two are brought to the last form.
+    whole_hours = F.regexp_replace(t, r"([+-]\d{2})$", "$1:00")
+    aware = F.regexp_replace(whole_hours, r"([+-]\d{2})(\d{2})$", "$1:$2").try_cast("timestamp")
     naive = t.try_cast("timestamp_ntz")
     naive_instant = naive.cast("timestamp") if naive_tz == "UTC" else F.to_utc_timestamp(naive.cast("timestamp"), naive_tz)
     return F.when(has_offset, aware).otherwise(naive_instant)
@@ -181,10 +186,22 @@ def retain_runs(runs: DataFrame, days_to_keep: int = 2) -> DataFrame:
     )
 
 
+def _replace_runs(rows: DataFrame, path: str, file_format: str) -> None:
+    """Write rows so that each series' run in them replaces the stored one, and nothing else."""
+    spark = rows.sparkSession
+    if _exists(spark, path):
+        held = spark.read.schema(rows.schema).format(file_format).load(path)
+        held = held.join(rows.select("issue_date", "file_name").distinct(), ["issue_date", "file_name"], "left_semi")
+        held = held.join(rows.select(KEY, "file_name").distinct(), [KEY, "file_name"], "left_anti")
+        # The partitions read here are overwritten below.
+        rows = cut_lineage(rows.unionByName(held))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("issue_date", "file_name").format(file_format).save(path)
+
+
 def write_runs(runs: DataFrame, path: str) -> None:
-    """Write run rows into the store, replacing only the ``(issue_date, series_id)`` partitions
-    present in ``runs`` (a rerun of the same issue replaces it)."""
-    runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("issue_date", KEY).parquet(path)
+    """Write run rows into the store; a rerun of the same issue replaces it."""
+    _replace_runs(runs, path, "parquet")
 
 
 def write_run_sidecars(runs: DataFrame, path: str) -> None:
@@ -195,4 +212,9 @@ def write_run_sidecars(runs: DataFrame, path: str) -> None:
         F.regexp_replace("file_name", r"\.csv$", ".meta.json").alias("meta_file"),
         *[c for c in runs.columns if c in set(META_COLUMNS + ["order", "seasonal_order", "issue_date"])],
     ).distinct()
-    side.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("issue_date", KEY).json(path)
+    _replace_runs(side, path, "json")
+
+
+def as_issued_rows(stored: DataFrame) -> DataFrame:
+    """Rows of the run store in the layout of landed runs, whose step times are text."""
+    return stored.withColumn("ts", F.date_format("ts", "yyyy-MM-dd HH:mm:ssxxx")).drop("step", "issue_date")

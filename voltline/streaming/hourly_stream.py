@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.session import cut_lineage
-from voltline.sources.series_store import PARTITION, _exists, read_series_table, upsert
+from voltline.sources.series_store import PARTITION, _exists, upsert
 
 KEY = "series_id"
 READING_SCHEMA = (
@@ -87,4 +87,4 @@ def start_hourly_stream(
 
 
 def hourly_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_series_table(spark, os.path.join(state_dir, "hourly")).select(KEY, "ts", "y", "n_values", "n_readings")
+    return spark.read.parquet(os.path.join(state_dir, "hourly")).select(KEY, "ts", "y", "n_values", "n_readings")
