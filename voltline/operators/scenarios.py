@@ -21,9 +21,6 @@ PV_FIRST_HOUR, PV_LAST_HOUR = 6, 20
 WIND_NIGHT_UPLIFT = 0.05
 WIND_NIGHT_BEFORE_HOUR = 6
 DEFAULT_WIND_CF = 0.35
-# Presets are a small parameter table; the fan-out of every preset over every series row is
-# only planned when the table is proven to stay below this many rows.
-MAX_PRESETS = 10_000
 
 
 def _p(v, cast: str = "double") -> Column:
@@ -182,18 +179,16 @@ def apply_presets(series: DataFrame, presets: DataFrame, tz: str = tc.DEFAULT_TZ
     """Every preset applied to every series: enabled steps chained in the fixed order scale,
     shift, temperature, efficiency, events, net load (a null parameter switches a step off)."""
     keys = ["preset", KEY]
-    if presets.limit(MAX_PRESETS + 1).count() > MAX_PRESETS:
-        raise ValueError(f"more than {MAX_PRESETS} presets; apply them in batches")
     base = with_local_calendar(series.select(KEY, "ts", F.col("y").alias("y_base")), tz)
     # per-series quantities that no preset changes are computed before the fan-out
     per_series = Window.partitionBy(KEY)
     base = base.withColumn("_first_ts", F.min("ts").over(per_series)).withColumn(
         "_pv_peak", F.max(pv_shape(F.col("_l_hour"))).over(per_series)
     )
-    # size-checked parameter fan-out: each series row once per preset (output grows linearly)
-    df = base.join(F.broadcast(presets), how="cross").withColumn("_v", F.col("y_base"))
-    # one exchange on the group keys serves every per-day and per-series window below
-    df = df.repartition(*keys)
+    # Presets are paired with series, not with rows.  The rows then join by series, as they are
+    # already partitioned, and the windows below need no shuffle of the multiplied rows.
+    chosen = series.select(KEY).distinct().crossJoin(presets)
+    df = base.join(chosen, KEY).withColumn("_v", F.col("y_base"))
     c = F.col
 
     def step(d: DataFrame, enabled: Column, transformed: DataFrame) -> DataFrame:

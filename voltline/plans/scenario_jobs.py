@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltline.operators import scenarios as sc
 from voltline.operators import series as S
 from voltline.plans.series_jobs import load_hourly_series
+from voltline.session import cut_lineage
 from voltline.sources.tables import read_table
 
 KEY = "series_id"
@@ -48,7 +49,8 @@ def net_load(spark: SparkSession, data_dir: str, pv_mw: float = 0.0, wind_mw: fl
 
 
 def apply_scenarios(spark: SparkSession, data_dir: str, date_from=None, date_to=None) -> DataFrame:
-    series = S.filter_local_dates(load_hourly_series(spark, data_dir), date_from, date_to)
+    # Stored once, as both its series and its rows are read.
+    series = cut_lineage(S.filter_local_dates(load_hourly_series(spark, data_dir), date_from, date_to))
     return sc.apply_presets(series, read_table(spark, data_dir, "scenario_presets"))
 
 

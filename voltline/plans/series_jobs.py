@@ -22,10 +22,7 @@ def load_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_prepared_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly series with its whole-series forward fill (``y_filled``, ``source_ts``),
-    materialised once in the checkpoint folder for jobs that read it many times.
-
-    The checkpoint keeps the partitioning by series and the time order, so windows and
-    per-series aggregates over it need no further exchange."""
+    materialised once in the checkpoint folder for jobs that read it many times."""
     from voltline.operators.folds import filled_grid
     from voltline.session import cut_lineage
 
