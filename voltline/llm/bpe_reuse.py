@@ -21,9 +21,10 @@ from tokenizers import Tokenizer
 from voltline.llm.batches import map_slices
 from voltline.llm.wordhash import mix
 
-MEAN_WORDS = 32
+MEAN_WORDS = 96
 WINDOW = 8
-MOST_CHUNKS, MOST_WORDS, MOST_JOINS = 40_000, 400_000, 400_000
+MOST_CHUNKS, MOST_WORDS, MOST_JOINS = 20_000, 800_000, 100_000
+MARK, MARKED_AT_ONCE = "|", 500
 _LOADED: dict[int, ReusingEncoder] = {}
 
 
@@ -47,6 +48,8 @@ class ReusingEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.mean_words = mean_words
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.names: list[str] | None = None
         self.chunks: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.joins: dict[tuple[str, str], bool] = {}
@@ -54,21 +57,42 @@ class ReusingEncoder:
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _pieces(self, texts: list[str]) -> list[bytes]:
+        """Like ``_plain`` but faster for many short texts: they are encoded in one go, with marks between them.
+
+        Texts that hold the mark, and groups in which the marks are not found again, are encoded singly.
+        """
+        if len(self.mark) != 1:
+            return self._plain(texts)
+        out: dict[str, bytes] = {}
+        unmarked = [t for t in texts if MARK not in t]
+        groups = [unmarked[i : i + MARKED_AT_ONCE] for i in range(0, len(unmarked), MARKED_AT_ONCE)]
+        for group in groups:
+            (packed,) = self._plain([f" {MARK} ".join(group)])
+            marks = (np.flatnonzero(np.frombuffer(packed, "<u4") == self.mark[0]) * 4).tolist()
+            if len(marks) == len(group) - 1:
+                out.update((t, packed[a:b]) for t, a, b in zip(group, [0, *(m + 4 for m in marks)], [*marks, len(packed)], strict=True))
+        single = [t for t in texts if t not in out]
+        out.update(zip(single, self._plain(single), strict=True))
+        return [out[t] for t in texts]
+
     def _learn(self, table: dict, wanted: set, most: int, encode) -> None:
-        """Add what ``table`` lacks of ``wanted``; a full table starts anew."""
-        if len(table) + len(wanted) > most:
-            table.clear()
+        """Add what ``table`` lacks of ``wanted``; a full table keeps only what is wanted now."""
         new = [x for x in wanted if x not in table]
+        if len(table) + len(new) > most:
+            kept = {x: table[x] for x in wanted if x in table}
+            table.clear()
+            table.update(kept)
         table.update(zip(new, encode(new), strict=True))
 
     def _by_words(self, chunks: list[str]) -> list[bytes]:
         split = [c.replace("\n", " ").split(" ") for c in chunks]
-        self._learn(self.words, {w for c in split for w in c}, MOST_WORDS, self._plain)
+        self._learn(self.words, {w for c in split for w in c}, MOST_WORDS, self._pieces)
         return [b"".join([self.words[w] for w in c]) for c in split]
 
     def _agree(self, joins: list[tuple[str, str]]) -> list[bool]:
-        self._learn(self.words, {w for j in joins for w in j}, MOST_WORDS, self._plain)
-        return [whole == self.words[a] + self.words[b] for whole, (a, b) in zip(self._plain([f"{a} {b}" for a, b in joins]), joins, strict=True)]
+        self._learn(self.words, {w for j in joins for w in j}, MOST_WORDS, self._pieces)
+        return [whole == self.words[a] + self.words[b] for whole, (a, b) in zip(self._pieces([f"{a} {b}" for a, b in joins]), joins, strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
@@ -93,6 +117,15 @@ class ReusingEncoder:
         whole = iter(self._plain([t for t, (_, broken) in zip(texts, merged, strict=True) if broken]))
         return [next(whole) if broken else b"".join([self.chunks[c] for c in kept]) for kept, broken in merged]
 
+    def decode(self, ids: bytes) -> str:
+        """The tokenizer's text for packed ids, special tokens included."""
+        numbers = np.frombuffer(ids, "<u4").tolist()
+        if self.tokenizer.decoder is not None:
+            return self.tokenizer.decode(numbers, skip_special_tokens=False)
+        if self.names is None:  # without a decoder, the text is the tokens' names with spaces between them
+            self.names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
+        return " ".join([self.names[i] for i in numbers])
+
 
 def _encoder(definition: str) -> ReusingEncoder:
     key = hash(definition)
@@ -127,9 +160,8 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = _definition(encoded, tokenizer_file)
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokenizer = _encoder(definition.value).tokenizer
-        ids = [np.frombuffer(x or b"", "<u4").tolist() for x in batch["ids"].to_pylist()]
-        texts = pa.array([tokenizer.decode(i, skip_special_tokens=False) for i in ids], pa.string())
+        encoder = _encoder(definition.value)
+        texts = pa.array([encoder.decode(x or b"") for x in batch["ids"].to_pylist()], pa.string())
         return pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
