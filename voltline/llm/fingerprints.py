@@ -140,6 +140,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``near_edited`` and ``near_next`` are the likeness to the edited text's and the next document's
     fingerprint; ``n_near`` counts the other fingerprints of the corpus within the search radius.
+    That radius holds nearly identical texts only: one changed word in a few hundred often exceeds it.
     """
     found = stored(edited_fingerprints(spark.read.parquet(f"{data_dir}/documents.parquet")), "fingerprints")
     following = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
