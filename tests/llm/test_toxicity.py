@@ -47,3 +47,20 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert np.mean([held[i].predicted == y for i, _, y in rows if i in held]) > 0.98
     assert scored.where("doc_id < 0 and score < 0.5 and size(evidence) = 0").count() == 2
     assert score_toxicity(docs, build_examples(docs, labels.limit(0))).where("score = 0.5").count() == 1202
+
+
+def test_rare_insults_are_found(spark):
+    """Made-up texts: each of 80 invented insults stands in a few texts of label 1 only."""
+    rng = random.Random(2)
+    plain = lambda: [rng.choice("abcdefgh") + rng.choice("aeiou") + rng.choice("lmnrst") for _ in range(60)]
+    rows = []
+    for i in range(1500):
+        text = plain()
+        for _ in range(2 if i % 5 == 0 else 0):
+            text[rng.randrange(60)] = f"dolt{rng.randrange(80)}"
+        rows.append((i, " ".join(text), int(i % 5 == 0)))
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id bigint, toxic int")
+    scored = score_toxicity(docs, build_examples(docs, labels)).where(fold("doc_id", FOLDS) == HELD_OUT).collect()
+    assert np.mean([r.predicted for r in scored if r.doc_id % 5 == 0]) > 0.9
+    assert np.mean([r.predicted for r in scored if r.doc_id % 5]) < 0.05
