@@ -3,7 +3,7 @@
 import random
 
 from voltline.llm.license_scan import align, find_licenses
-from voltline.llm.license_texts import MIT
+from voltline.llm.license_texts import MIT, TEMPLATES
 
 
 def test_alignment_is_ordered_and_finds_edits():
@@ -28,3 +28,20 @@ def test_finds_notices_and_edited_texts(spark):
     first = find_licenses(docs).where("doc_id = 0").first().licenses[0]
     assert texts[0][first.b : first.e] == notice[:-1]
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_tells_licenses_apart(spark):
+    """Every template is found as its own license; notices of unknown licenses and versions are not taken for known ones."""
+    others = {
+        "Copyright 2020 Someone. All rights reserved.": ["All-rights-reserved"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY 1.0.": [],
+        "Released under the Example License.": [],
+        "All rights were reserved for others.": [],
+    }
+    texts = [(f"Some prose. {text} More prose.", [name]) for name, text in TEMPLATES] + list(others.items())
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: [f.license for f in r.licenses] for r in find_licenses(docs).collect()}
+    assert [(t, got[i]) for i, (t, _) in enumerate(texts)] == texts

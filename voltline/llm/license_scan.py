@@ -2,7 +2,7 @@
 
 Text and template are aligned on words that occur once in both: the longest run of such anchors that
 is in order in both stays, and the gaps between anchors are aligned in the same way.  The share of the
-template's words that found a partner is its coverage.
+template's words that found a partner is its coverage.  The template's name and version must be among them.
 """
 
 from __future__ import annotations
@@ -10,16 +10,16 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.llm.batches import map_slices
-from voltline.llm.license_texts import TEMPLATES
+from voltline.llm.license_texts import NAMES, TEMPLATES, VARIANTS
 
 WORD = re.compile(r"\w+")
-CUE = re.compile(r"licen[sc]|permission|redistribution", re.IGNORECASE)
 COVERAGE = 0.8
 FOUND = "array<struct<license:string,coverage:double,b:int,e:int>>"
 
@@ -63,33 +63,63 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def scan(text: str, templates: list[tuple[str, list[str]]], least: float = COVERAGE) -> list[tuple[str, float, int, int]]:
+@dataclass(frozen=True)
+class Template:
+    """A license text in words.  A text that covers it holds one of its ``cues``, given with their places, at least."""
+
+    name: str
+    words: list[str]
+    cues: dict[str, list[int]]
+    naming: frozenset[str]
+    spare: int
+
+
+def prepare(name: str, text: str, least: float = COVERAGE) -> Template:
+    """Split a template into words and choose as cues its longest words, one more than may be missing."""
+    words = [w.lower() for w in WORD.findall(text)]
+    spare = sum(k < len(words) and len(words) - k >= least * len(words) for k in range(1, len(words) + 1))
+    chosen = sorted(set(words), key=lambda w: (-len(w), w))[: spare + 1]
+    cues = {c: [k for k, w in enumerate(words) if w == c] for c in chosen}
+    return Template(name, words, cues, frozenset(w for w in words if w.isdigit() or w in NAMES), spare)
+
+
+def scan(text: str, templates: list[Template], least: float = COVERAGE) -> list[tuple[str, float, int, int]]:
     """Licenses in a text as (name, coverage, start, end); positions count code points.
 
     A template is tried wherever one of its cue words stands where the text has that word, so repeated
     notices are found one by one.  Of overlapping finds the one with more aligned words stays.
     """
-    if not CUE.search(text):
+    known = set(WORD.findall(text.lower()))
+    templates = [t for t in templates if t.naming <= known and len(known.intersection(t.words)) >= len(set(t.words)) - t.spare]
+    if not templates:
         return []
     spans = [m.span() for m in WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spans]
+    wanted = {c for t in templates for c in t.cues}
     cues: dict[str, list[int]] = {}
     for i, w in enumerate(words):
-        if CUE.match(w):
+        if w in wanted:
             cues.setdefault(w, []).append(i)
     found = []
-    for name, template in templates:
-        slack = len(template) // 8 + 1
-        starts = sorted({i - k for k, w in enumerate(template) for i in cues.get(w, ())})
+    for t in templates:
+        slack, distinct = len(t.words) // 8 + 1, set(t.words)
         last = None
-        for start in starts:
+        for start in sorted({i - k for c, places in t.cues.items() for k in places for i in cues.get(c, ())}):
             if last is not None and start - last < slack:
                 continue
-            last = start
             low = max(start - slack, 0)
-            pairs = align(words[low : start + len(template) + slack], template)
-            if len(pairs) >= least * len(template):
-                found.append((len(pairs), name, len(pairs) / len(template), spans[low + pairs[0][0]][0], spans[low + pairs[-1][0]][1]))
+            part = words[low : max(start + len(t.words) + slack, 0)]
+            if len(distinct.intersection(part)) < len(distinct) - t.spare:
+                continue
+            last = start
+            pairs = align(part, t.words)
+            if len(pairs) < least * len(t.words) or not t.naming <= {t.words[k] for _, k in pairs}:
+                continue
+            # A notice too short to lack a word must not be interrupted either.
+            if not t.spare and pairs[-1][0] - pairs[0][0] >= len(t.words):
+                continue
+            if VARIANTS.isdisjoint(set(part[pairs[0][0] : pairs[-1][0] + 1]) - distinct):
+                found.append((len(pairs), t.name, len(pairs) / len(t.words), spans[low + pairs[0][0]][0], spans[low + pairs[-1][0]][1]))
     out = []
     for _, name, coverage, a, b in sorted(found, key=lambda f: (-f[0], -f[2], f[3], f[1])):
         if all(b <= x or a >= y for _, _, x, y in out):
@@ -99,7 +129,7 @@ def scan(text: str, templates: list[tuple[str, list[str]]], least: float = COVER
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = COVERAGE) -> DataFrame:
     """Per row: doc_id and ``licenses``, what was found in text order; null and empty texts have none."""
-    split = [(name, [w.lower() for w in WORD.findall(text)]) for name, text in templates]
+    split = [prepare(name, text, least) for name, text in templates]
     kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("b", pa.int32()), ("e", pa.int32())]))
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
