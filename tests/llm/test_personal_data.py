@@ -51,6 +51,19 @@ def test_secrets_are_learned_and_redacted(spark):
     assert redact(docs.limit(0), fit_segments(docs.limit(0))).count() == 0
 
 
+def test_rare_secrets_among_many_numbers(spark):
+    """Made-up secrets in 5 of 6,000 made-up texts full of plain numbers."""
+    rng = random.Random(8)
+    code = lambda n: "".join(rng.choices("0123456789abcdef", k=n))
+    number = lambda: rng.choice([str(rng.randrange(10**6)), f"{rng.randrange(100)}.{rng.randrange(100)}", f"{rng.randrange(1900, 2030)}-{rng.randrange(10, 13)}"])
+    rows = [(i, f"there were {number()} of them in the end and {number()} more") for i in range(6000)]
+    for i in range(5):
+        rows[i * 1000] = (i * 1000, f"it was password={code(18)} that day")
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = find_personal_data(docs, fit_segments(docs)).where("exists(found, s -> s.kind = 'secret')")
+    assert {r.doc_id for r in found.collect()} == {0, 1000, 2000, 3000, 4000}
+
+
 def test_whole_folder(spark, tmp_path):
     spark.createDataFrame([(1, "a@b.co 1.2.3.4"), (2, None)], "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
     row = document_personal_data(spark, str(tmp_path)).orderBy("doc_id").first()

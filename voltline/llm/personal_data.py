@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import re
 import zlib
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltline.llm.batches import map_slices
@@ -28,7 +29,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SEED = re.compile(r"(?<=password=)[0-9a-zA-Z]{8,}|(?<=token = \")[0-9a-f]{16,}|\bAKIA[0-9A-Z]{16}\b")
 TOKEN = re.compile(r"\w+|[^\w\s]")
 MOST_TOKENS, AROUND = 12, 4
-SAMPLE_TEXTS = 400
+TEXTS_PER_KIND = 100
 
 Span = tuple[int, int, str]
 
@@ -197,32 +198,41 @@ class SegmentModel:
                     w += rate * g / np.sqrt(h)
 
 
-def fit_segments(docs: DataFrame, most: int = SAMPLE_TEXTS) -> SegmentModel:
-    """Fit on the stretches of at most ``most`` texts, picked by a hash of the text.
+def known_segments(part: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """The pattern matches and the secrets in well-known forms, as (first token, end token, type)."""
+    truth, free = [], 0
+    for a, b, kind in in_order(base_spans(part) + [(*m.span(), "secret") for m in SEED.finditer(part)]):
+        held = [i for i, (x, y) in enumerate(tokens) if x < b and y > a]
+        if held and held[0] >= free and len(held) <= MOST_TOKENS:
+            truth.append((held[0], held[-1] + 1, KINDS.index(kind)))
+            free = held[-1] + 1
+    return truth
 
-    The examples' segments are the pattern matches and secrets in well-known forms.
+
+def fit_segments(docs: DataFrame, most: int = TEXTS_PER_KIND) -> SegmentModel:
+    """Fit on at most ``most`` stretches with each kind of entity and as many without any, picked by a hash.
+
+    The examples' segments are the pattern matches and secrets in well-known forms.  As every kind has
+    its own share, one that is rare in the corpus is learned as well as a frequent one.
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        out = []
+        found: list[set[tuple[int, str]]] = [set() for _ in range(OUTSIDE + 1)]
         for text in batch["text"].to_pylist():
             for tokens in regions(text or ""):
-                part = text[tokens[0][0] : tokens[-1][1]] if tokens else ""
                 if 2 <= len(tokens) <= 80:
-                    out.append((zlib.crc32(part.encode()), part))
-        return pa.RecordBatch.from_arrays([pa.array([h for h, _ in out], pa.int64()), pa.array([p for _, p in out], pa.string())], names=["h", "part"])
-
-    rows = map_slices(docs.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9@]")), cut, "h bigint, part string")
+                    part = text[tokens[0][0] : tokens[-1][1]]
+                    for kind in {k for _, _, k in known_segments(part, [t.span() for t in TOKEN.finditer(part)])} or {OUTSIDE}:
+                        found[kind].add((zlib.crc32(part.encode()), part))
+        out = [(kind, h, part) for kind, parts in enumerate(found) for h, part in nsmallest(most, parts)]
+        return pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.string()))], names=["kind", "h", "part"])
+
+    rows = map_slices(docs.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9@]")), cut, "kind int, h bigint, part string")
+    picked = rows.distinct().withColumn("at", F.row_number().over(Window.partitionBy("kind").orderBy("h", "part"))).where(F.col("at") <= most)
     examples = []
-    for row in rows.distinct().orderBy("h", "part").limit(most).collect():
-        tokens = [t.span() for t in TOKEN.finditer(row.part)]
-        truth, free = [], 0
-        for a, b, kind in in_order(base_spans(row.part) + [(*m.span(), "secret") for m in SEED.finditer(row.part)]):
-            held = [i for i, (x, y) in enumerate(tokens) if x < b and y > a]
-            if held and held[0] >= free and len(held) <= MOST_TOKENS:
-                truth.append((held[0], held[-1] + 1, KINDS.index(kind)))
-                free = held[-1] + 1
-        examples.append((row.part, tokens, truth))
+    for _, part in sorted({(row.h, row.part) for row in picked.collect()}):
+        tokens = [t.span() for t in TOKEN.finditer(part)]
+        examples.append((part, tokens, known_segments(part, tokens)))
     model = SegmentModel()
     model.fit(examples)
     return model
