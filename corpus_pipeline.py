@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltline.llm.batches import stored
 from voltline.llm.bpe_reuse import encode_documents
-from voltline.llm.decontamination import contamination
+from voltline.llm.decontamination import NEAR_SLOP, contamination
 from voltline.llm.personal_data import fit_segments, redact
 from voltline.llm.quality import fit_quality, score_quality
 from voltline.llm.shingle_join import similar_groups
@@ -32,9 +32,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's benchmark."""
-    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of the folder's benchmark, also with a word inserted."""
+    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), near_slop=NEAR_SLOP)
+    return docs.join(found.where("contaminated or near_contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from voltline.llm.decontamination import build_index, contamination, find_phrases, phrases
+from voltline.llm.decontamination import benchmark_contamination, build_index, contamination, find_phrases, phrases
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -45,6 +45,17 @@ def test_proximity_allows_an_inserted_word(spark):
     assert {r.id for r in near.where("size(items) > 0").collect()} == {"1", "2"}
 
 
+def test_inserted_word_is_reported_beside_exact_matches(spark, tmp_path):
+    """Made-up words: an item with a word inserted after its eighth, and one cut by the border of two documents."""
+    item = [f"w{i}" for i in range(15)]
+    texts = [" ".join(item), " ".join(["x", *item[:8], "new", *item[8:], "y"]), "a b w0", "z " + " ".join(item[1:10]), " ".join(item[::-1]), None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("q", " ".join(item))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = {r.doc_id: r for r in benchmark_contamination(spark, str(tmp_path)).collect()}
+    assert [rows[i].contaminated for i in range(6)] == [True, False, False, False, False, False]
+    assert [(rows[i].near_contaminated, rows[i].n_near_items) for i in range(6)] == [(True, 1), (True, 1), *[(False, 0)] * 4]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     some = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")

@@ -18,9 +18,10 @@ from voltline.llm.batches import map_slices, stored
 from voltline.llm.wordhash import LETTERS_AND_DIGITS, text_buffer, words
 
 INDEX_SCHEMA = "ids array<string>, doc_starts binary, terms binary, starts binary, positions binary"
-MATCH_SCHEMA = "block bigint, row int, id string, n_words bigint, items array<string>, spans array<struct<b:int,e:int>>"
+MATCH_SCHEMA = "block bigint, row int, id string, n_words bigint, items array<string>, spans array<struct<b:int,e:int>>, near array<string>"
 PHRASES_AT_ONCE = 50_000
 CANDIDATES_AT_ONCE = 1 << 20
+PHRASE_WORDS, NEAR_SLOP = 10, 1
 
 
 def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -40,7 +41,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return map_slices(rows, index, INDEX_SCHEMA)
 
 
-def phrases(items: DataFrame, id_column: str = "item_id", text_column: str = "text", size: int = 10) -> DataFrame:
+def phrases(items: DataFrame, id_column: str = "item_id", text_column: str = "text", size: int = PHRASE_WORDS) -> DataFrame:
     """Every run of ``size`` words of each item; an item with fewer words is one phrase, without words none."""
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -64,7 +65,7 @@ def _locate(wanted: np.ndarray, lengths: np.ndarray, terms: np.ndarray, starts:
     used = slots < lengths[:, None]
     counts = np.diff(starts).astype(np.int64)
     alive = np.flatnonzero(((terms[place] == wanted) | ~used).all(axis=1))
-    total = int(starts[-1]) + 2 * slop + 1
+    total = int(positions.max(initial=0)) + 2 * slop + 2
     keys = np.repeat(np.arange(len(terms), dtype=np.int64), counts) * total + positions + slop
     frequency = np.where(used[alive], counts[place[alive]], np.iinfo(np.int64).max)
     by_rarity = np.argsort(frequency, axis=1, kind="stable")
@@ -93,11 +94,29 @@ def _locate(wanted: np.ndarray, lengths: np.ndarray, terms: np.ndarray, starts:
     return np.concatenate(out_phrase), np.concatenate(out_start)
 
 
-def find_phrases(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFrame:
+def _matches(table: np.ndarray, lengths: np.ndarray, docs: np.ndarray, terms: np.ndarray, starts: np.ndarray, positions: np.ndarray, slop: int) -> list[tuple[int, int, int]]:
+    """All matches in one block as (document, phrase, word position in the document), in order of place."""
+    if not len(terms) or not len(table):
+        return []
+    # Documents are set apart by ``slop`` words, so that no match takes a word from a neighbour.
+    positions = positions + slop * (np.searchsorted(docs, positions, "right") - 1)
+    docs = docs + slop * np.arange(len(docs))
+    phrase, at = _locate(table, lengths, terms, starts, positions, slop)
+    doc = np.searchsorted(docs, at, "right") - 1
+    inside = at + lengths[phrase] <= docs[np.minimum(doc + 1, len(docs) - 1)] - slop
+    doc, phrase, at = doc[inside], phrase[inside], at[inside]
+    order = np.lexsort((at, doc))
+    return list(zip(doc[order].tolist(), phrase[order].tolist(), (at - docs[doc])[order].tolist(), strict=True))
+
+
+def find_phrases(index: DataFrame, wanted: DataFrame, slop: int = 0, near_slop: int = 0) -> DataFrame:
     """For each indexed document: its words, the items found in it and the merged word spans they cover.
 
     ``wanted`` is taken in parts of about 50,000 phrases, each sent to all blocks in turn, so its size
     is free.  Documents are kept apart by block and row, so repeated ids stay separate rows.
+
+    ``near`` lists the items found with ``near_slop``.  Only phrases of ten words or more count there, as
+    the words of shorter ones also meet by chance; with 0 it is empty.
     """
     spark = index.sparkSession
     index = stored(index.withColumn("block", F.monotonically_increasing_id()), "postings")
@@ -118,24 +137,22 @@ def find_phrases(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFram
                 for row in batch.to_pylist():
                     docs, terms, starts, positions = (np.frombuffer(row[c], t) for c, t in (("doc_starts", np.int32), ("terms", np.uint64), ("starts", np.int32), ("positions", np.int32)))
                     found: dict[int, tuple[set, list]] = {}
-                    if len(terms) and len(table):
-                        phrase, at = _locate(table, lengths, terms, starts, positions, slop)
-                        doc = np.searchsorted(docs, at, "right") - 1
-                        inside = at + lengths[phrase] <= docs[np.minimum(doc + 1, len(docs) - 1)]
-                        order = np.lexsort((at[inside], doc[inside]))
-                        for d, p, a in zip(doc[inside][order].tolist(), phrase[inside][order].tolist(), at[inside][order].tolist(), strict=True):
-                            names, spans = found.setdefault(d, (set(), []))
-                            names.add(items[p])
-                            a -= int(docs[d])
-                            if spans and a <= spans[-1]["e"]:
-                                spans[-1]["e"] = max(spans[-1]["e"], a + int(lengths[p]))
-                            else:
-                                spans.append({"b": a, "e": a + int(lengths[p])})
+                    for d, p, a in _matches(table, lengths, docs, terms, starts, positions, slop):
+                        names, spans = found.setdefault(d, (set(), []))
+                        names.add(items[p])
+                        if spans and a <= spans[-1]["e"]:
+                            spans[-1]["e"] = max(spans[-1]["e"], a + int(lengths[p]))
+                        else:
+                            spans.append({"b": a, "e": a + int(lengths[p])})
+                    near: dict[int, set] = {}
+                    long = np.flatnonzero(lengths >= PHRASE_WORDS) if near_slop else []
+                    for d, p, _ in _matches(table[long], lengths[long], docs, terms, starts, positions, near_slop) if len(long) else ():
+                        near.setdefault(d, set()).add(items[long[p]])
                     n = len(row["ids"])
                     names, spans = zip(*(found.get(d, ((), ())) for d in range(n)), strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["block"]] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(row["ids"], pa.string()), pa.array(np.diff(docs).astype(np.int64)), pa.array([list(x) for x in names], pa.list_(pa.string())), pa.array([list(x) for x in spans], pa.list_(pa.struct([("b", pa.int32()), ("e", pa.int32())])))],
-                        names=["block", "row", "id", "n_words", "items", "spans"],
+                        [pa.array([row["block"]] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(row["ids"], pa.string()), pa.array(np.diff(docs).astype(np.int64)), pa.array([list(x) for x in names], pa.list_(pa.string())), pa.array([list(x) for x in spans], pa.list_(pa.struct([("b", pa.int32()), ("e", pa.int32())]))), pa.array([list(near.get(d, ())) for d in range(n)], pa.list_(pa.string()))],
+                        names=["block", "row", "id", "n_words", "items", "spans", "near"],
                     )
 
         results.append(index.mapInArrow(probe, MATCH_SCHEMA))
@@ -143,19 +160,23 @@ def find_phrases(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFram
     for more in results[1:]:
         out = out.union(more)
     if parts > 1:
-        out = out.groupBy("block", "row").agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("items")).alias("items"), F.flatten(F.collect_list("spans")).alias("spans"))
+        out = out.groupBy("block", "row").agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("items")).alias("items"), F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("near")).alias("near"))
     covered = "aggregate(array_sort(spans), named_struct('n', 0L, 'to', 0), (a, s) -> named_struct('n', a.n + greatest(s.e - greatest(s.b, a.to), 0), 'to', greatest(a.to, s.e)), a -> a.n)"
-    return out.select("id", "n_words", F.array_distinct("items").alias("items"), "spans", F.expr(covered).alias("n_hit"))
+    return out.select("id", "n_words", F.array_distinct("items").alias("items"), "spans", F.expr(covered).alias("n_hit"), F.array_distinct("near").alias("near"))
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, slop: int = 0) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORDS, slop: int = 0, near_slop: int = 0) -> DataFrame:
     """Per document: how many of its words lie in passages of benchmark items, and which items.
 
     Words are runs of letters and digits, lower-cased.  Null or empty texts have no words and are
     never contaminated.  Items with a null id mark words but are not counted or listed.
+
+    With ``near_slop``, two more columns tell how many items are found when a word may stand that many
+    words off its place (``n_near_items``), and whether any is (``near_contaminated``).
     """
-    found = find_phrases(build_index(docs), phrases(benchmark, size=size), slop)
+    found = find_phrases(build_index(docs), phrases(benchmark, size=size), slop, near_slop)
     items = F.array_sort(F.array_compact("items"))
+    near = [F.size(F.array_compact("near")).cast("long").alias("n_near_items"), (F.size("near") > 0).alias("near_contaminated")]
     return found.select(
         F.col("id").cast(docs.schema["doc_id"].dataType).alias("doc_id"),
         "n_words",
@@ -163,9 +184,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, slop: i
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", items).cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        *(near if near_slop else []),
     )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document of a corpus folder against its benchmark table."""
-    return contamination(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return contamination(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"), near_slop=NEAR_SLOP)
