@@ -129,6 +129,14 @@ def test_forest_does_not_depend_on_partitioning(spark):
     assert [(r.h, r.yhat, r.lo, r.hi) for r in a] == [(r.h, r.yhat, r.lo, r.hi) for r in b]
 
 
+def test_forest_splits_between_any_two_values():
+    """A step in the last hundredth of a thousand distinct values."""
+    x = np.arange(1000.0)[:, None]
+    forest = rf.fit_forest(x, (x[:, 0] >= 990).astype(float), n_trees=50)
+    assert rf.tree_predictions(forest, np.array([980.0])).mean() < 0.05
+    assert rf.tree_predictions(forest, np.array([996.0])).mean() > 0.95
+
+
 def test_forest_fits_held_out_signal():
     rng = np.random.default_rng(0)
     X = rng.normal(size=(1500, 13))
