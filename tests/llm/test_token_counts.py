@@ -5,8 +5,10 @@ import os
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
-from voltline.llm.token_counts import PATTERN, attribute, section_tokens
+from voltline.llm.byte_bpe import PATTERN
+from voltline.llm.token_counts import attribute, section_tokens
 
 
 def test_counts_follow_token_offsets(spark):
@@ -35,3 +37,12 @@ def test_counts_follow_token_offsets(spark):
 def test_crossing_tokens_are_counted():
     counts, crossing = attribute(np.array([2, 4, 1]), np.array([0, 3, 5]), "share")
     assert counts.tolist() == [1.25, 0.5, 1.25] and crossing == 1
+
+
+def test_very_long_white_space(spark):
+    """A run of white space is one piece but for its last character, however long it is."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = ["a" + " " * 2_000_000 + "b", " " * 60_000, "\n" * 60_000 + "x", "\u2003" * 55_000 + "."]
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = section_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), ranks).collect()
+    assert [r.n_tokens for r in sorted(rows)] == [len(whole.encode(t, add_special_tokens=False).ids) for t in texts]

@@ -8,31 +8,27 @@ section by the share of its bytes there (``"share"``).  Every rule keeps the doc
 
 from __future__ import annotations
 
-import base64
 import os
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.llm.batches import map_slices
+from voltline.llm.byte_bpe import ByteEncoder, shared_ranks, worker_encoder
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = "id string, n_tokens bigint, n_sections bigint, section_starts array<int>, section_tokens array<double>, crossing_tokens bigint"
-_LOADED: dict[str, tuple[tiktoken.Encoding, np.ndarray]] = {}
+_LENGTHS: dict[int, np.ndarray] = {}
 
 
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoder and each token's length in bytes, built once per Python worker."""
-    name = str(hash(ranks))
-    if name not in _LOADED:
-        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        lengths = np.zeros(max(table.values()) + 1, np.int64)
-        lengths[list(table.values())] = [len(t) for t in table]
-        _LOADED[name] = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), lengths
-    return _LOADED[name]
+def _token_lengths(encoder: ByteEncoder) -> np.ndarray:
+    """Each token's length in bytes, reckoned once per Python worker."""
+    if id(encoder) not in _LENGTHS:
+        lengths = np.zeros(max(encoder.table.values()) + 1, np.int64)
+        lengths[list(encoder.table.values())] = [len(t) for t in encoder.table]
+        _LENGTHS[id(encoder)] = lengths
+    return _LENGTHS[id(encoder)]
 
 
 def attribute(token_lengths: np.ndarray, section_starts: np.ndarray, rule: str) -> tuple[np.ndarray, int]:
@@ -62,11 +58,11 @@ def section_tokens(docs: DataFrame, ranks_file: str, rule: str = "start", id_col
     """
     if rule not in ("start", "end", "share"):
         raise ValueError(f"unknown rule {rule!r}")
-    with open(ranks_file, "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    ranks = shared_ranks(docs.sparkSession, ranks_file)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder, lengths = _encoding(ranks.value)
+        encoder = worker_encoder(ranks.value)
+        lengths = _token_lengths(encoder)
         rows = []
         for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             if not text:
@@ -74,7 +70,7 @@ def section_tokens(docs: DataFrame, ranks_file: str, rule: str = "start", id_col
                 continue
             data = np.frombuffer(text.encode(), np.uint8)
             starts = np.concatenate([[0], np.flatnonzero(data[:-1] == 10) + 1])
-            spans = lengths[encoder.encode_to_numpy(text, disallowed_special=())]
+            spans = lengths[encoder.encode(text)]
             per_section, crossing = attribute(spans, starts, rule)
             rows.append((doc, len(spans), len(starts), starts.astype(np.int32), per_section, crossing))
         types = (pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.float64()), pa.int64())

@@ -59,12 +59,11 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (found[offsets[0] : offsets[-1]], offsets - offsets[0]) if len(offsets) else (found[:0], np.zeros(1, np.int64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z folded to a-z, and the ``len + 1`` offsets of each text's words.
+def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; ``inside`` says which byte values belong to a word.
 
-    ``inside`` says which byte values belong to a word.  Words never span two texts.
+    Words never span two texts.
     """
-    hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     is_word = inside[data]
     first = is_word.copy()
     first[1:] &= ~is_word[:-1]
@@ -74,7 +73,13 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = WHITE_SPAC
     edges = edges[(edges > 0) & (edges < len(data))]
     first[edges] = is_word[edges]
     last[edges - 1] = is_word[edges - 1]
-    begins, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A-Z folded to a-z, and the ``len + 1`` offsets of each text's words."""
+    hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    begins, ends = word_spans(data, offsets, inside)
     with np.errstate(over="ignore"):
         position = 0
         while position < len(begins):
