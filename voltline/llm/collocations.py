@@ -119,11 +119,13 @@ def count_pairs(texts: DataFrame, parts: int, least: int) -> DataFrame:
     return map_slices(texts, index, "part int, pairs binary, times binary").groupBy("part").applyInArrow(total, "part int, pair bigint, f bigint")
 
 
-def count_phrases(texts: DataFrame, least: int = LEAST_COUNT, per_group: int = SUFFIXES_PER_GROUP) -> DataFrame:
+def count_phrases(texts: DataFrame, n_words: int, least: int = LEAST_COUNT, per_group: int = SUFFIXES_PER_GROUP) -> DataFrame:
     """Columns ``w1`` to ``w4`` (keys of words, 0 beyond the phrase's end) and ``f`` of all phrases of two
-    to four words that occur ``least`` times or more; repeats and overlaps all count."""
+    to four words that occur ``least`` times or more; repeats and overlaps all count.
+
+    ``n_words`` is the number of all words, from which the number of groups follows."""
     spark = texts.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2, n_words // (4 * per_group))
     frequent = stored(count_pairs(texts, parts, least), "pairs")
     slot = F.shiftleft(F.col("pair"), 20).bitwiseXOR(F.col("part") * F.lit(0x9E3779B1)).bitwiseXOR(F.col("pair")).bitwiseAND(F.lit(FILTER_BITS - 1))
     marked = frequent.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
@@ -231,7 +233,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP, per_
     if clash:
         raise ValueError(f"two words share the hash {clash[0]['key']}")
     totals = vocabulary.groupBy("lang").agg(F.sum("f").alias("n"))
-    scored = score_phrases(stored(count_phrases(texts, least, per_group), "phrases"), single)
+    n_words = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    scored = score_phrases(stored(count_phrases(texts, n_words, least, per_group), "phrases"), single)
     named = scored.join(single.select(F.col("key").alias("w1"), "lang"), "w1")
     order = [F.col("score").desc(), F.col("a").desc()]
     # Phrases that tie with the last one all stay until their words are known.
