@@ -7,6 +7,9 @@ who want to list or join the dates.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +47,8 @@ def easter_sunday(year: Column) -> Column:
     return F.make_date(y, _div(n, 31), F.pmod(n, F.lit(31)) + 1)
 
 
-def easter_date(year: int):
+def easter_date(year: int) -> dt.date:
     """Gregorian Easter Sunday of ``year`` on the driver (same computus as :func:`easter_sunday`)."""
-    import datetime as _dt
-
     a, b, c = year % 19, year // 100, year % 100
     d, e = b // 4, b % 4
     f = (b + 8) // 25
@@ -57,21 +58,23 @@ def easter_date(year: int):
     l_ = (32 + 2 * e + 2 * i - h - k) % 7
     m = (a + 11 * h + 22 * l_) // 451
     n = h + l_ - 7 * m + 114
-    return _dt.date(year, n // 31, n % 31 + 1)
+    return dt.date(year, n // 31, n % 31 + 1)
+
+
+LAST_YEAR = 9999
 
 
-# Years whose Easter date is looked up from a constant (generated by the computus above), which is
-# cheaper per row; other years are computed.
-EASTER_FIRST_YEAR, EASTER_LAST_YEAR = 1583, 2400
+@cache
+def _easter_days() -> str:
+    """Days from 22 March, the earliest possible date, to Easter Sunday for the years 1 to 9999."""
+    return ",".join(str((easter_date(y) - dt.date(y, 3, 22)).days) for y in range(1, LAST_YEAR + 1))
 
 
 def easter_lookup(year: Column) -> Column:
-    """Easter Sunday of ``year`` from a constant array, or from the computus outside its years."""
-    dates = F.array(*[F.lit(easter_date(y)) for y in range(EASTER_FIRST_YEAR, EASTER_LAST_YEAR + 1)])
+    """Easter Sunday of ``year`` from a constant array, which costs a row far less than the computus."""
     y = year.cast("int")
-    return F.when(
-        y.between(EASTER_FIRST_YEAR, EASTER_LAST_YEAR), F.element_at(dates, y - EASTER_FIRST_YEAR + 1)
-    ).otherwise(easter_sunday(y))
+    days = F.get(F.split(F.lit(_easter_days()), ",").cast("array<int>"), y - 1)
+    return F.date_add(F.make_date(y, F.lit(3), F.lit(22)), days)
 
 
 def repentance_day(year: Column) -> Column:
