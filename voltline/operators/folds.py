@@ -2,9 +2,9 @@
 
 Cutoffs of a series are ``c_k = c0 + k * step`` with ``c0 = T - 24 * eval_days`` hours, so the
 folds a grid row belongs to form a contiguous range of ``k`` that follows from arithmetic on the
-row's own hour offset.  Rows are exploded into exactly the folds that use them and, where only
-aggregates are needed (null counts, the MASE scale, regression moments), aggregated map-side
-before the shuffle on ``(series_id, k)``.  Nothing is compared pairwise.
+row's own hour offset.  Where only sums are needed (null counts, the MASE scale, regression moments),
+rows with the same range are added up first, and only those few sums are given to the folds
+(:func:`fold_sums`).  Nothing is compared pairwise.
 
 Fold-local forward fill
 -----------------------
@@ -120,37 +120,40 @@ def explode_folds(df: DataFrame, k_lo: Column, k_hi: Column, spec: FoldSpec) ->
     return df.withColumn("k", F.explode(F.when(lo <= hi, F.sequence(lo, hi))))
 
 
-def train_membership(offset_grid: DataFrame, spec: FoldSpec) -> DataFrame:
-    """Rows exploded into every fold whose training window holds them (``c - window < s <= c``),
-    with ``y_fold`` = the fold-local filled value."""
-    o = F.col("_o")
-    out = explode_folds(offset_grid, _ceil_div(o, spec.step), _ceil_div(o + spec.win_hours, spec.step) - 1, spec)
-    lower = tc.plus_hours("_T", F.col("k") * spec.step - spec.first_offset - spec.win_hours)
-    return out.withColumn("_lower", lower).withColumn(
-        "y_fold", F.when(F.col("source_ts") > F.col("_lower"), F.col("y_filled"))
-    )
+def dominated_range(offset_grid: DataFrame, src_col: str, spec: FoldSpec) -> tuple[Column, Column]:
+    """First and last fold with ``s <= c`` and ``src > c - window`` (used where a value counts in a fold
+    only if an earlier source hour lies inside the fold's window)."""
+    oa = tc.hours_between(F.col(src_col), tc.plus_hours("_T", -spec.first_offset)).cast("long")
+    return _ceil_div(F.col("_o"), spec.step), _ceil_div(oa + spec.win_hours, spec.step) - 1
 
 
-def test_membership(offset_grid: DataFrame, spec: FoldSpec) -> DataFrame:
-    """Rows exploded into every fold whose test horizon holds them (``c < s <= c + H``)."""
-    o = F.col("_o")
-    return explode_folds(offset_grid, _ceil_div(o - spec.H, spec.step), _ceil_div(o, spec.step) - 1, spec)
+def fold_sums(offset_grid: DataFrame, ks: tuple[Column, Column], spec: FoldSpec, sums: dict[str, Column], key: str = KEY) -> DataFrame:
+    """Sums of row values per fold ``(key, k)``, where each row belongs to all folds of a range.
+
+    Rows of a series start and stop to count at few different folds, so they are added up by range
+    (at most two ranges for each fold when a window is longer than the evaluated span) before the
+    ranges are opened.  No row is copied.
+    """
+    lo, hi = F.greatest(ks[0], F.lit(0)), F.least(ks[1], F.lit(spec.n_folds - 1))
+    ranged = offset_grid.select("*", lo.alias("_lo"), hi.alias("_hi")).where("_lo <= _hi")
+    cells = ranged.groupBy(key, "_lo", "_hi").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    opened = cells.select(key, F.explode(F.sequence("_lo", "_hi")).alias("k"), *sums)
+    return opened.groupBy(key, "k").agg(*[F.sum(name).alias(name) for name in sums])
 
 
 def dominated_membership(offset_grid: DataFrame, src_col: str, spec: FoldSpec) -> DataFrame:
-    """Rows exploded into folds with ``s <= c`` and ``src > c - window`` (used where a value
-    counts in a fold only if an earlier source hour lies inside the fold's window)."""
-    o = F.col("_o")
-    oa = tc.hours_between(F.col(src_col), tc.plus_hours("_T", -spec.first_offset)).cast("long")
-    out = offset_grid.where(F.col(src_col).isNotNull())
-    return explode_folds(out, _ceil_div(o, spec.step), _ceil_div(oa + spec.win_hours, spec.step) - 1, spec)
+    """Rows exploded into the folds of :func:`dominated_range`, for models that need the rows themselves."""
+    return explode_folds(offset_grid.where(F.col(src_col).isNotNull()), *dominated_range(offset_grid, src_col, spec), spec)
 
 
 def fold_null_counts(series: DataFrame, spec: FoldSpec, key: str = KEY) -> DataFrame:
-    """Per fold: train rows null after fold-local filling, and null test rows."""
+    """Per fold: train rows with a value after fold-local filling, and null test rows."""
     grid = with_offsets(filled_grid(series, key), spec, key)
-    tr = train_membership(grid, spec).groupBy(key, "k").agg(F.count_if(F.col("y_fold").isNull()).alias("train_nulls"))
-    te = test_membership(grid, spec).groupBy(key, "k").agg(F.count_if(F.col("y").isNull()).alias("test_nulls"))
+    one = F.lit(1).cast("long")
+    known = grid.where(F.col("source_ts").isNotNull())
+    tr = fold_sums(known, dominated_range(known, "source_ts", spec), spec, {"train_known": one}, key)
+    o = F.col("_o")
+    te = fold_sums(grid.where(F.col("y").isNull()), (_ceil_div(o - spec.H, spec.step), _ceil_div(o, spec.step) - 1), spec, {"test_nulls": one}, key)
     return tr.join(te, [key, "k"], "full_outer")
 
 
@@ -162,7 +165,7 @@ def walk_forward_folds(series: DataFrame, spec: FoldSpec = FoldSpec(), key: str
         "cutoff",
         "train_start",
         "train_rows",
-        F.coalesce("train_nulls", F.lit(0)).cast("long").alias("train_nulls"),
+        (F.col("train_rows") - F.coalesce("train_known", F.lit(0))).alias("train_nulls"),
         "test_rows",
         F.coalesce("test_nulls", F.lit(0)).cast("long").alias("test_nulls"),
     )
@@ -194,11 +197,12 @@ def lookup_values(requests: DataFrame, grid: DataFrame, tags: list[str], key: st
 
 def mase_scales(series: DataFrame, spec: FoldSpec, m: int = 168, key: str = KEY) -> DataFrame:
     """Per fold: mean of ``|f[t] - f[t - m]|`` over training pairs where both fold-local filled
-    values exist (``scale``).  Pairs are aggregated map-side into their folds."""
+    values exist (``scale``)."""
     w = Window.partitionBy(key).orderBy("ts")
     g = filled_grid(series, key)
     g = g.withColumn("_d", F.abs(F.col("y_filled") - F.lag("y_filled", int(m)).over(w))).withColumn(
         "_a", F.lag("source_ts", int(m)).over(w)
     )
     g = with_offsets(g.where(F.col("_d").isNotNull()), spec, key)
-    return dominated_membership(g, "_a", spec).groupBy(key, "k").agg(F.avg("_d").alias("scale"))
+    sums = {"total": F.col("_d"), "pairs": F.lit(1).cast("long")}
+    return fold_sums(g, dominated_range(g, "_a", spec), spec, sums, key).select(key, "k", (F.col("total") / F.col("pairs")).alias("scale"))

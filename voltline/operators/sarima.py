@@ -7,7 +7,7 @@ Model, with ``x`` the 0/1 regressors (is_weekend, is_hol) and ``m`` the season::
 
 Fitting is conditional least squares.  Its sufficient statistics are the 21 cross products of
 ``u = (d, z1, z2)[t]`` and ``v = (d, z1, z2)[t-1]`` over the usable hours, which Spark sums per
-``(series, cutoff)`` with a map-side partial aggregation.  Only that one row per fold reaches
+``(series, cutoff)`` without copying an hour into the folds that use it.  Only that one row per fold reaches
 Python, where a vectorised alternating least-squares solve (Cochrane and Orcutt) runs over a
 whole Arrow batch of folds.
 
@@ -31,9 +31,10 @@ from voltline.operators.baselines import seasonal_source
 from voltline.operators.calendar import is_holiday, is_weekend
 from voltline.operators.folds import (
     FoldSpec,
-    dominated_membership,
+    dominated_range,
     filled_grid,
     fold_steps,
+    fold_sums,
     lookup_values,
     with_offsets,
 )
@@ -84,20 +85,14 @@ def sarima_moments(series: DataFrame, spec: FoldSpec, m: int = 168, key: str = K
         (lag("_xw", 1) - lag("_xw", m + 1)).alias("z1_1"),
         (lag("_xh", 1) - lag("_xh", m + 1)).alias("z2_1"),
     ).where(F.col("d").isNotNull() & F.col("d_1").isNotNull() & F.col("_a").isNotNull())
-    rows = dominated_membership(with_offsets(g, spec, key), "_a", spec)
+    g = with_offsets(g, spec, key)
     u = {"d": F.col("d"), "z1": F.col("z1"), "z2": F.col("z2")}
     v = {"d": F.col("d_1"), "z1": F.col("z1_1"), "z2": F.col("z2_1")}
-    sums = []
+    sums = {"n": F.lit(1).cast("long")}
     for i, a in enumerate(U):
-        for b in U[i:]:
-            sums.append(F.sum(u[a] * u[b]).alias(f"uu_{a}{b}"))
-    for i, a in enumerate(U):
-        for b in U[i:]:
-            sums.append(F.sum(v[a] * v[b]).alias(f"vv_{a}{b}"))
-    for a in U:
-        for b in U:
-            sums.append(F.sum(u[a] * v[b]).alias(f"uv_{a}{b}"))
-    return rows.groupBy(key, "k").agg(F.count(F.lit(1)).alias("n"), *sums)
+        sums |= {f"uu_{a}{b}": u[a] * u[b] for b in U[i:]} | {f"vv_{a}{b}": v[a] * v[b] for b in U[i:]}
+        sums |= {f"uv_{a}{b}": u[a] * v[b] for b in U}
+    return fold_sums(g, dominated_range(g, "_a", spec), spec, sums, key)
 
 
 def _sym(pdf: pd.DataFrame, prefix: str) -> np.ndarray:

@@ -13,10 +13,13 @@ Scale notes
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltline.functions import timecols as tc
+from voltline.session import cut_lineage
 
 KEY = "series_id"
 
@@ -123,6 +126,37 @@ def hourly_series(readings: DataFrame, key: str = KEY) -> DataFrame:
     return hourly_series_from_hourly(hourly_stats(readings, key), key)
 
 
+SLACK_HOURS = 24 * 14
+
+
+def recent_hours(readings: DataFrame, hours: int, key: str = KEY) -> DataFrame:
+    """The hourly series, forward-filled, from ``hours`` or more before each series' last hour.
+
+    Readings are cut by one instant for all series, a filter that the scan can use to skip files and
+    days.  It lies ``hours`` and some slack before the time at which half of the series end.  A series
+    that ends earlier, or whose latest values were withdrawn, is built from all of its readings.  Two
+    columns of the readings are scanned in full, without a shuffle, for the series' first readings.
+    The result is stored in the checkpoint folder.
+    """
+    known = F.when(F.col("value").isNotNull(), F.col("ts"))
+    spans = cut_lineage(readings.groupBy(key).agg(F.min("ts").alias("first"), F.max(known).alias("last")))
+    usual, n_series = spans.agg(F.percentile_approx("last", 0.5), F.count(F.lit(1))).first()
+    if usual is None:
+        return cut_lineage(forward_fill(hourly_series(readings, key), key))
+    cut = usual.replace(minute=0, second=0, microsecond=0) - dt.timedelta(hours=hours + SLACK_HOURS)
+    begin, enough = tc.ts_literal(cut + dt.timedelta(hours=1)), tc.ts_literal(cut + dt.timedelta(hours=hours))
+    recent = hourly_stats(readings.where(F.col("ts") >= begin), key).select(key, "ts", "y")
+    # A null at the cut makes the grid of a series start there if the series is older.
+    begun = spans.where(F.col("first") < begin).select(key, tc.ts_literal(cut).alias("ts"), F.lit(None).cast("double").alias("y"))
+    series = cut_lineage(forward_fill(hourly_series_from_hourly(recent.unionByName(begun), key), key))
+    whole = series.where("y is not null").groupBy(key).agg(F.max("ts").alias("end")).where(F.col("end") >= enough).select(key)
+    if whole.count() == n_series:
+        return series
+    others = cut_lineage(spans.join(whole, key, "left_anti").select(key))
+    rest = forward_fill(hourly_series(readings.join(others, key, "left_semi"), key), key)
+    return cut_lineage(series.join(others, key, "left_anti").unionByName(rest))
+
+
 def model_series(readings: DataFrame, key: str = KEY) -> DataFrame:
     """Series as a model reads it: the latest version per timestamp on an hourly grid, with no
     averaging and no filling.  Only readings stamped on the hour lie on the grid; hours without

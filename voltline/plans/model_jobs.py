@@ -49,14 +49,14 @@ def refit(series: DataFrame, win_days: int = 90, H: int = 24, m: int = SARIMA_SE
 
 
 def sarima_refit(spark: SparkSession, data_dir: str, win_days: int = 90, H: int = 24) -> DataFrame:
-    series = load_prepared_series(spark, data_dir)
+    series = load_prepared_series(spark, data_dir, win_days)
     fc, _ = refit(series, win_days, H)
     return fc.select(KEY, F.col("h").cast("int").alias("step"), "ts", "yhat", "lo", "hi", "phi", "sigma2")
 
 
 def save_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, model_path: str | None = None) -> DataFrame:
     """Model-table rows of a fresh refit; appended to ``model_path`` when given."""
-    series = load_prepared_series(spark, data_dir)
+    series = load_prepared_series(spark, data_dir, 90)
     _, params = refit(series)
     fits = params.select(KEY, "phi", "sigma2", F.array("b_weekend", "b_hol").alias("beta"))
     rows = md.model_rows(fits, tc.ts_literal(tc.python_instant(as_of)))
@@ -80,10 +80,15 @@ def _stored_params(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def longest_window(params: DataFrame) -> int:
+    """Days of history that forecasts from stored parameters need at most."""
+    return params.agg(F.max("win_days")).first()[0] or 0
+
+
 def sarima_forecast(spark: SparkSession, data_dir: str, H: int = 24) -> DataFrame:
     """24-hour forecasts from stored parameters on each series' stored window length."""
-    series = load_prepared_series(spark, data_dir)
     params = _stored_params(spark, data_dir)
+    series = load_prepared_series(spark, data_dir, longest_window(params))
     folds = latest_folds(series, params.select(KEY, "win_days"))
     spec = FoldSpec(H=H, latest=True)
     fc = sar.forecast_from_params(series, spec, params.withColumn("k", F.lit(0)), folds)
@@ -138,7 +143,7 @@ def backtest_sarima(
     """Walk-forward backtest of the refitted model; with ``validation_path`` the summary is also
     appended there as validation records."""
     spec = FoldSpec(24, win_days, eval_days, 24, min_train_points=336)
-    out = backtest_sarima_summary(load_prepared_series(spark, data_dir), spec)
+    out = backtest_sarima_summary(load_prepared_series(spark, data_dir, win_days + eval_days), spec)
     if validation_path:
         recs = md.validation_records(
             out.withColumnRenamed("gain_pooled", "gain"),
@@ -151,13 +156,13 @@ def backtest_sarima(
 
 def sarima_failed_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = FoldSpec(24, 90, 30, 24, min_train_points=336)
-    _, status = sarima_backtest(load_prepared_series(spark, data_dir), spec)
+    _, status = sarima_backtest(load_prepared_series(spark, data_dir, 120), spec)
     return status.where(F.col("error").isNotNull()).select(KEY, "cutoff", F.col("test_rows").alias("expected_points"), "error")
 
 
 def backtest_frozen(spark: SparkSession, data_dir: str, eval_days: int = 14, win_days: int = 60) -> DataFrame:
     """Backtest of stored parameters, unchanged, on recent folds (window ``win_days``)."""
-    series = load_prepared_series(spark, data_dir)
+    series = load_prepared_series(spark, data_dir, win_days + eval_days)
     params = _stored_params(spark, data_dir)
     spec = FoldSpec(24, win_days, eval_days, 24)
     folds = fold_table(series, spec).join(params.select(KEY, "m"), KEY).where(F.col("train_rows") >= 2 * F.col("m")).drop("m")

@@ -8,9 +8,10 @@ from voltline.functions import timecols as tc
 from voltline.operators import calendar as cal
 from voltline.operators import features as feat
 from voltline.operators import series as S
+from voltline.operators.folds import filled_grid
 from voltline.operators.quality import data_quality_from_hourly
 from voltline.plans import DEFAULT_AS_OF
-from voltline.session import configure_session
+from voltline.session import configure_session, cut_lineage
 from voltline.sources.tables import read_readings
 
 
@@ -20,13 +21,16 @@ def load_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.hourly_series(read_readings(spark, data_dir))
 
 
-def load_prepared_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly series with its whole-series forward fill (``y_filled``, ``source_ts``),
-    materialised once in the checkpoint folder for jobs that read it many times."""
-    from voltline.operators.folds import filled_grid
-    from voltline.session import cut_lineage
+def load_prepared_series(spark: SparkSession, data_dir: str, days: int | None = None) -> DataFrame:
+    """The hourly series with its forward fill (``y_filled``, ``source_ts``), materialised once in the
+    checkpoint folder for jobs that read it many times.
 
-    return cut_lineage(filled_grid(load_hourly_series(spark, data_dir)))
+    With ``days`` only that many days before each series' last hour are sure to be there; older readings
+    are neither built nor stored.
+    """
+    configure_session(spark)
+    readings = read_readings(spark, data_dir)
+    return cut_lineage(filled_grid(S.hourly_series(readings))) if days is None else S.recent_hours(readings, 24 * int(days))
 
 
 def hourly_load_series(spark: SparkSession, data_dir: str, series_table: str | None = None) -> DataFrame:

@@ -79,5 +79,5 @@ def task_partitions(spark: SparkSession) -> int:
     Their input is small in bytes but expensive per group, so adaptive coalescing (which sizes
     partitions by bytes) would serialise them; an explicit count keeps every core busy."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    # several partitions per core so that hashing groups to partitions stays balanced
-    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+    # many partitions per core, so that few groups share one and cores that finish early take the next
+    return max(shuffle, 16 * spark.sparkContext.defaultParallelism)
