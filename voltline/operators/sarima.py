@@ -11,10 +11,15 @@ Fitting is conditional least squares.  Its sufficient statistics are the 21 cros
 Python, where a vectorised alternating least-squares solve (Cochrane and Orcutt) runs over a
 whole Arrow batch of folds.
 
-Forecast (``h <= m``)::
+Forecast, where ``y`` beyond ``T`` stands for the forecast of that hour::
 
     yhat[T+h] = y[T+h-m] + beta . z[T+h] + phi^h * r[T]
-    var[h]    = sigma2 * sum(phi^(2j), j = 0..h-1);   lo, hi = yhat -/+ q * sqrt(var[h])
+    var[h]    = sigma2 * sum(psi[j]^2, j = 0..h-1);   lo, hi = yhat -/+ q * sqrt(var[h])
+    psi[j]    = sum(phi^(j-k*m), k = 0..floor(j/m))
+
+Put into itself for ``s`` seasons, until ``T+h-s*m`` lies in the history, the forecast needs no loop::
+
+    yhat[T+h] = y[T+h-s*m] + beta . (x[T+h] - x[T+h-s*m]) + r[T] * sum(phi^(h-i*m), i = 0..s-1)
 """
 
 from __future__ import annotations
@@ -43,6 +48,7 @@ from voltline.session import ship_package
 
 Z95 = 1.959963984540054
 ALS_ITERATIONS = 200
+PARTS = ["last_season_mw", "weekend_mw", "holiday_mw", "carry_over_mw"]
 U = ("d", "z1", "z2")
 MOMENT_NAMES = (
     [f"uu_{a}{b}" for i, a in enumerate(U) for b in U[i:]]
@@ -169,6 +175,25 @@ def fit_moments(moments: DataFrame, m: int = 168, key: str = KEY) -> DataFrame:
     )
 
 
+def season_sums(phi: Column, h: Column, m: Column, seasons: Column) -> tuple[Column, Column]:
+    """``sum(phi^(h-i*m))`` over the seasons after the first, and ``sum(psi[j]^2)`` over ``j < h``."""
+    phi2 = phi * phi
+
+    def powers(n: Column) -> Column:
+        """Sum of ``phi^(2j)`` for ``j < n``."""
+        return F.when(F.abs(1 - phi2) < 1e-12, n.cast("double")).otherwise((1 - F.pow(phi2, n)) / (1 - phi2))
+
+    later = F.aggregate(F.sequence(F.lit(0), seasons - 1), F.lit(0.0), lambda a, i: a + F.when(i > 0, F.pow(phi, h - i * m)).otherwise(0.0))
+    # Within season i, psi is phi^(j mod m) times the sum of phi^(k*m) for k <= i.
+    start = F.struct(F.lit(0.0).alias("weight"), F.lit(0.0).alias("total"))
+
+    def add(a: Column, i: Column) -> Column:
+        weight = a["weight"] + F.pow(phi, i * m)
+        return F.struct(weight.alias("weight"), (a["total"] + weight * weight * powers(F.least(m, h - i * m))).alias("total"))
+
+    return later, F.aggregate(F.sequence(F.lit(0), seasons - 1), start, add)["total"]
+
+
 def forecast_from_params(
     series: DataFrame,
     spec: FoldSpec,
@@ -184,7 +209,8 @@ def forecast_from_params(
 
     ``params``: key, k, phi, b_weekend, b_hol, sigma2, m.  ``folds``: fold table.  Extra tags
     (``actual``, ``sn168``) are looked up in the same join.  Output: key, k, cutoff, h, ts,
-    yhat, lo, hi and one column per extra tag.  With ``how="left"`` folds without parameters
+    yhat, lo, hi, the forecast's four parts (``PARTS``, which add up to it) and one column per extra
+    tag.  With ``how="left"`` folds without parameters
     keep their steps with null forecasts.  ``m`` fixes the season for every fold; otherwise it
     is read from ``params``.
 
@@ -199,8 +225,10 @@ def forecast_from_params(
         steps = base.withColumn("m", F.lit(int(m)))
         fitted = params.drop("m") if "m" in params.columns else params
     mh = F.col("m")
+    steps = steps.withColumn("_seasons", F.ceil(F.col("h") / mh).cast("int"))
+    known = F.col("_seasons") * mh
     reqs = [
-        steps.select(key, "k", "h", F.lit("src").alias("tag"), tc.plus_hours("ts", -mh).alias("need_ts"), "lower"),
+        steps.select(key, "k", "h", F.lit("src").alias("tag"), tc.plus_hours("ts", -known).alias("need_ts"), "lower"),
         steps.select(key, "k", "h", F.lit("last").alias("tag"), F.col("cutoff").alias("need_ts"), "lower"),
         steps.select(key, "k", "h", F.lit("lastm").alias("tag"), tc.plus_hours("cutoff", -mh).alias("need_ts"), "lower"),
     ]
@@ -219,12 +247,15 @@ def forecast_from_params(
     vals = lookup_values(req, filled_grid(series, key), tags, key)
     xw, xh = exog(F.col("ts"))
     xwm, xhm = exog(tc.plus_hours("ts", -mh))
+    xwk, xhk = exog(tc.plus_hours("ts", -known))
     cw, ch = exog(F.col("cutoff"))
     cwm, chm = exog(tc.plus_hours("cutoff", -mh))
     steps = steps.select(
         "*",
         (xw - xwm).alias("_zw"),
         (xh - xhm).alias("_zh"),
+        (xwm - xwk).alias("_bw"),
+        (xhm - xhk).alias("_bh"),
         (cw - cwm).alias("_cw"),
         (ch - chm).alias("_ch"),
     )
@@ -232,20 +263,27 @@ def forecast_from_params(
     bw, bh, phi = F.col("b_weekend"), F.col("b_hol"), F.col("phi")
     r_T = F.col("last") - F.col("lastm") - (bw * F.col("_cw") + bh * F.col("_ch"))
     h = F.col("h")
-    yhat = F.col("src") + bw * F.col("_zw") + bh * F.col("_zh") + F.pow(phi, h) * r_T
-    phi2 = phi * phi
-    geom = F.when(F.abs(1 - phi2) < 1e-12, h.cast("double")).otherwise((1 - F.pow(phi2, h)) / (1 - phi2))
-    half = F.lit(z) * F.sqrt(F.col("sigma2") * geom)
+    earlier, spread = season_sums(phi, h, mh, F.col("_seasons"))
+    j = j.select(
+        "*",
+        (F.col("src") + bw * F.col("_bw") + bh * F.col("_bh") + r_T * earlier).alias("last_season_mw"),
+        (bw * F.col("_zw")).alias("weekend_mw"),
+        (bh * F.col("_zh")).alias("holiday_mw"),
+        (F.pow(phi, h) * r_T).alias("carry_over_mw"),
+    )
+    yhat = F.col("last_season_mw") + F.col("weekend_mw") + F.col("holiday_mw") + F.col("carry_over_mw")
+    half = F.lit(z) * F.sqrt(F.col("sigma2") * spread)
     out = j.select(
         key,
         "k",
         "cutoff",
         "h",
         "ts",
-        F.when(h <= mh, yhat).alias("yhat"),
+        yhat.alias("yhat"),
         half.alias("_half"),
         "phi",
         "sigma2",
+        *PARTS,
         *[F.col(t) for t in extra_tags],
     )
     return out.withColumn("lo", F.col("yhat") - F.col("_half")).withColumn("hi", F.col("yhat") + F.col("_half")).drop(

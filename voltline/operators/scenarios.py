@@ -218,3 +218,24 @@ def scenario_impact(applied: DataFrame) -> DataFrame:
         F.sum(F.when(both, F.col("y_scenario") - F.col("y_base"))).alias("energy_change_mwh"),
     )
 
+
+
+def special_day_factors(series: DataFrame, days: DataFrame, tz: str = tc.DEFAULT_TZ, key: str = KEY) -> DataFrame:
+    """How much special days raise or lower a series' load, per ``kind``: the load of their hours divided
+    by the usual load, which is the mean of the same hour one week before and after.
+
+    ``days`` has ``day`` (a local date), ``kind`` and ``region``; days of one region are left out, case
+    and outer white space of the kind don't matter.  Hours of other special days are never usual.
+    ``series`` holds every hour of its span.
+    """
+    kind = F.lower(F.regexp_replace("kind", r"^\s+|\s+$", ""))
+    special = days.where("region is null").select(F.col("day").alias("_day"), kind.alias("kind")).groupBy("_day").agg(F.collect_set("kind").alias("_kinds"))
+    marked = series.select(key, "ts", "y", tc.local_date("ts", tz).alias("_day")).join(special, "_day", "left")
+    plain = F.when(F.col("_kinds").isNull(), F.col("y"))
+    w = Window.partitionBy(key).orderBy("ts")
+    around = F.filter(F.array(F.lag(plain, 168).over(w), F.lead(plain, 168).over(w)), lambda x: x.isNotNull())
+    usual = F.aggregate(around, F.lit(0.0), lambda a, x: a + x) / F.nullif(F.size(around), F.lit(0))
+    usable = marked.withColumn("_usual", usual).where("_kinds is not null and y is not null and _usual is not null")
+    return usable.select(key, "_day", "y", "_usual", F.explode("_kinds").alias("kind")).groupBy(key, "kind").agg(
+        F.count_distinct("_day").alias("days"), F.try_divide(F.sum("y"), F.sum("_usual")).alias("factor")
+    )

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from voltline.functions import timecols as tc
 from voltline.operators import sarima as sar
 from voltline.operators.folds import FoldSpec, fold_table, mase_scales, series_bounds
+from voltline.operators.monitoring import band_episodes
 from voltline.operators.scoring import GAIN_EPS, score
 from voltline.plans import DEFAULT_AS_OF
 from voltline.plans.series_jobs import load_prepared_series
-from voltline.session import configure_session
+from voltline.session import configure_session, cut_lineage
 from voltline.sources import models as md
 from voltline.sources.tables import read_table
 
@@ -38,19 +39,37 @@ def latest_folds(series: DataFrame, win_days: DataFrame) -> DataFrame:
     )
 
 
-def refit(series: DataFrame, win_days: int = 90, H: int = 24, m: int = SARIMA_SEASON) -> tuple[DataFrame, DataFrame]:
-    """Fit every series on its latest window; returns (forecast rows, fitted parameters)."""
+def refit(
+    series: DataFrame, win_days: int = 90, H: int = 24, m: int = SARIMA_SEASON, params: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Fit every series on its latest window, or take ``params`` of an earlier call; returns (forecast
+    rows, fitted parameters)."""
     spec = FoldSpec(H=H, win_days=win_days, latest=True)
     folds = fold_table(series, spec)
-    fit = sar.fit_moments(sar.sarima_moments(series, spec, m), m).where(F.col("fit_ok"))
-    params = fit.withColumn("m", F.lit(int(m)))
+    if params is None:
+        fit = sar.fit_moments(sar.sarima_moments(series, spec, m), m).where(F.col("fit_ok"))
+        params = fit.withColumn("m", F.lit(int(m)))
     fc = sar.forecast_from_params(series, spec, params, folds, m=m)
     return fc, params
 
 
-def sarima_refit(spark: SparkSession, data_dir: str, win_days: int = 90, H: int = 24) -> DataFrame:
+def snapshot_rows(params: DataFrame, as_of, win_days: int = 90) -> DataFrame:
+    """Fitted parameters as rows of the model table."""
+    fits = params.select(KEY, "phi", "sigma2", F.array("b_weekend", "b_hol").alias("beta"))
+    return md.model_rows(fits, tc.ts_literal(tc.python_instant(as_of)), win_days=win_days)
+
+
+def sarima_refit(
+    spark: SparkSession, data_dir: str, win_days: int = 90, H: int = 24, model_path: str | None = None, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Refit every series and forecast; with ``model_path`` the parameters of the same fit are appended
+    to the model table there, once for each ``as_of``."""
     series = load_prepared_series(spark, data_dir, win_days)
-    fc, _ = refit(series, win_days, H)
+    fc, params = refit(series, win_days, H)
+    if model_path:
+        params = cut_lineage(params)
+        fc, _ = refit(series, win_days, H, params=params)
+        md.append_models(snapshot_rows(params, as_of, win_days), model_path)
     return fc.select(KEY, F.col("h").cast("int").alias("step"), "ts", "yhat", "lo", "hi", "phi", "sigma2")
 
 
@@ -58,9 +77,9 @@ def save_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, model_p
     """Model-table rows of a fresh refit; appended to ``model_path`` when given."""
     series = load_prepared_series(spark, data_dir, 90)
     _, params = refit(series)
-    fits = params.select(KEY, "phi", "sigma2", F.array("b_weekend", "b_hol").alias("beta"))
-    rows = md.model_rows(fits, tc.ts_literal(tc.python_instant(as_of)))
+    rows = snapshot_rows(params, as_of)
     if model_path:
+        rows = cut_lineage(rows)
         md.append_models(rows, model_path)
     return rows
 
@@ -85,14 +104,29 @@ def longest_window(params: DataFrame) -> int:
     return params.agg(F.max("win_days")).first()[0] or 0
 
 
-def sarima_forecast(spark: SparkSession, data_dir: str, H: int = 24) -> DataFrame:
-    """24-hour forecasts from stored parameters on each series' stored window length."""
+def stored_forecast(spark: SparkSession, data_dir: str, H: int) -> DataFrame:
+    """Forecasts from stored parameters on each series' stored window length, with their parts."""
     params = _stored_params(spark, data_dir)
     series = load_prepared_series(spark, data_dir, longest_window(params))
     folds = latest_folds(series, params.select(KEY, "win_days"))
     spec = FoldSpec(H=H, latest=True)
     fc = sar.forecast_from_params(series, spec, params.withColumn("k", F.lit(0)), folds)
-    return fc.select(KEY, F.col("h").cast("int").alias("step"), "ts", "yhat", "lo", "hi")
+    return fc.withColumn("step", F.col("h").cast("int"))
+
+
+def sarima_forecast(spark: SparkSession, data_dir: str, H: int = 24) -> DataFrame:
+    """24-hour forecasts from stored parameters."""
+    return stored_forecast(spark, data_dir, H).select(KEY, "step", "ts", "yhat", "lo", "hi")
+
+
+def two_week_forecast(spark: SparkSession, data_dir: str, H: int = 336) -> DataFrame:
+    """Forecasts over several seasons for planning; each season's forecast is the base of the next."""
+    return stored_forecast(spark, data_dir, H).select(KEY, "step", "ts", "yhat", "lo", "hi")
+
+
+def explain_forecast(spark: SparkSession, data_dir: str, H: int = 24) -> DataFrame:
+    """How much of each forecast hour comes from the last season, weekend, holiday and the latest deviation."""
+    return stored_forecast(spark, data_dir, H).select(KEY, "step", "ts", "yhat", *sar.PARTS)
 
 
 def _summary(scores: DataFrame, metrics: list[str]) -> DataFrame:
@@ -160,14 +194,19 @@ def sarima_failed_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.where(F.col("error").isNotNull()).select(KEY, "cutoff", F.col("test_rows").alias("expected_points"), "error")
 
 
+def frozen_forecasts(series: DataFrame, params: DataFrame, eval_days: int = 14, win_days: int = 60) -> DataFrame:
+    """Forecasts of stored parameters, unchanged, for the test hours of recent folds."""
+    spec = FoldSpec(24, win_days, eval_days, 24)
+    folds = fold_table(series, spec).join(params.select(KEY, "m"), KEY).where(F.col("train_rows") >= 2 * F.col("m")).drop("m")
+    fold_params = folds.select(KEY, "k").join(params.drop("win_days", "last_refit"), KEY)
+    return sar.forecast_from_params(series, spec, fold_params, folds, extra_tags=("actual", "sn168"))
+
+
 def backtest_frozen(spark: SparkSession, data_dir: str, eval_days: int = 14, win_days: int = 60) -> DataFrame:
     """Backtest of stored parameters, unchanged, on recent folds (window ``win_days``)."""
     series = load_prepared_series(spark, data_dir, win_days + eval_days)
     params = _stored_params(spark, data_dir)
-    spec = FoldSpec(24, win_days, eval_days, 24)
-    folds = fold_table(series, spec).join(params.select(KEY, "m"), KEY).where(F.col("train_rows") >= 2 * F.col("m")).drop("m")
-    fold_params = folds.select(KEY, "k").join(params.drop("win_days", "last_refit"), KEY)
-    fc = sar.forecast_from_params(series, spec, fold_params, folds, extra_tags=("actual", "sn168"))
+    fc = frozen_forecasts(series, params, eval_days, win_days)
     scores = score(fc, [KEY, "k"], y="actual", base="sn168", lo="lo", hi="hi", nominal=0.95, min_coverage=0.8)
     s = _summary(scores, ["MAE", "sMAPE", "MAE_base"])
     gain = 100.0 * (F.col("MAE_base") - F.col("MAE")) / (F.col("MAE_base") + F.lit(GAIN_EPS))
@@ -175,3 +214,10 @@ def backtest_frozen(spark: SparkSession, data_dir: str, eval_days: int = 14, win
     return out.select(
         KEY, "MAE", "sMAPE", gain.alias("gain"), F.coalesce("folds", F.lit(0)).cast("long").alias("folds"), "last_refit"
     )
+
+
+def load_anomalies(spark: SparkSession, data_dir: str, eval_days: int = 14, win_days: int = 60) -> DataFrame:
+    """Episodes of the last ``eval_days`` in which the load left the band forecast a day ahead."""
+    series = load_prepared_series(spark, data_dir, win_days + eval_days)
+    fc = frozen_forecasts(series, _stored_params(spark, data_dir), eval_days, win_days)
+    return band_episodes(fc.select(KEY, "ts", F.col("actual").alias("y"), "lo", "hi"))

@@ -56,3 +56,8 @@ def apply_scenarios(spark: SparkSession, data_dir: str, date_from=None, date_to=
 
 def scenario_impact(spark: SparkSession, data_dir: str, date_from=None, date_to=None) -> DataFrame:
     return sc.scenario_impact(apply_scenarios(spark, data_dir, date_from, date_to))
+
+
+def special_day_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multipliers for special days, estimated from each series' history."""
+    return sc.special_day_factors(load_hourly_series(spark, data_dir), read_table(spark, data_dir, "special_days"))
