@@ -86,7 +86,12 @@ def save_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, model_p
 
 def _stored_params(spark: SparkSession, data_dir: str) -> DataFrame:
     configure_session(spark)
-    models = md.resolve_models(read_table(spark, data_dir, "model_specs"))
+    return supported_params(read_table(spark, data_dir, "model_specs"))
+
+
+def supported_params(specs: DataFrame) -> DataFrame:
+    """Parameters of each series' current snapshot, if its order is supported."""
+    models = md.resolve_models(specs)
     return models.where(F.col("supported")).select(
         KEY,
         "phi",
