@@ -32,3 +32,20 @@ def test_disagreeing_joins_are_encoded_as_one():
     encoder.joins = {("beta", "gamma"): False}
     text = "alphabet beta gamma delta"
     assert encoder.encode([text]) == encoder._plain([text])
+
+
+def test_vocabulary_with_spaces_in_its_tokens(spark):
+    """A byte-level vocabulary has tokens that begin with a space, so words can't be encoded alone."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["one two  three\nfour " * 200, None, "x"]
+    rows = decode_documents(encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), path), path).collect()
+    for row in rows:
+        assert np.frombuffer(row.ids, "<u4").tolist() == tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert row.decoded == (texts[row.doc_id] or "")
+
+
+def test_repeated_rows_and_empty_table(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(1, "same text")] * 3, "doc_id bigint, text string")
+    assert encode_documents(docs, path).count() == 3 and encode_documents(docs.limit(0), path).count() == 0

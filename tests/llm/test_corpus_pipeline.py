@@ -12,7 +12,9 @@ def test_stages_take_effect(spark, tmp_path):
     passage = some(12)
     texts = {i: some() for i in range(300)} | {i: some().upper().replace(" ", "!! ") for i in range(300, 400)}
     texts |= {401: texts[2], 402: texts[2] + " end", 403: f"{some(40)} {passage} {some(40)}", 404: f"{some()} a.b@mail.example.com {some()}", 405: None}
-    spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in texts.items()], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [(i, t, "en", "s", len(t or ""), "y", 7, "p", "f") for i, t in texts.items()]
+    clashing = "y string, score int, predicted string, Quality_Score string"
+    spark.createDataFrame([*rows, rows[5], rows[5]], f"doc_id bigint, text string, lang string, source string, n_chars bigint, {clashing}").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, int(i < 300)) for i in range(400)], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
@@ -20,6 +22,8 @@ def test_stages_take_effect(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == columns, name
+    assert docs.count() == docs.select("doc_id").distinct().count()
+    assert [tuple(r) for r in docs.select("y", "score", "predicted", "Quality_Score").distinct().collect()] == [("y", 7, "p", "f")]
     kept = {r.doc_id: r.text for r in docs.collect()}
     assert set(range(300)) | {404} <= kept.keys() and not kept.keys() & {*range(300, 400), 401, 402, 403}
     assert " <email> " in kept[404]

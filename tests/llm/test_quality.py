@@ -30,6 +30,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     right = [held[i].predicted == y for i, _, y, _ in rows if i in held]
     assert len(right) > 200 and np.mean(right) > 0.97
     assert scored.where("doc_id < 0 and score between 0 and 1").count() == 2
-    none = score_quality(docs, fit_quality(docs, labels.where("quality = 1")))
-    assert none.where("score is null").count() == 0
+    for kind in (0, 1):  # with labels of one kind, nothing else is predicted
+        only = score_quality(docs.withColumn("y", fold("doc_id", 9)), fit_quality(docs.withColumn("y", fold("doc_id", 9)), labels.where(f"quality = {kind}")))
+        assert [tuple(r) for r in only.select("predicted").distinct().collect()] == [(kind,)]
     assert score_quality(docs.limit(0), fit_quality(docs.limit(0), labels)).count() == 0

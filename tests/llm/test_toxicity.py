@@ -1,6 +1,7 @@
 """Nearest examples against brute force, held-out accuracy and odd rows."""
 
 import random
+import zlib
 
 import numpy as np
 
@@ -64,3 +65,13 @@ def test_rare_insults_are_found(spark):
     scored = score_toxicity(docs, build_examples(docs, labels)).where(fold("doc_id", FOLDS) == HELD_OUT).collect()
     assert np.mean([r.predicted for r in scored if r.doc_id % 5 == 0]) > 0.9
     assert np.mean([r.predicted for r in scored if r.doc_id % 5]) < 0.05
+
+
+def test_an_example_has_no_vote_on_its_own_score(spark):
+    """Made-up texts; one harmless text is wrongly labelled toxic."""
+    texts = {i: f"calm river {i % 7} green meadow" for i in range(40)} | {i: f"vile insult {i % 7} rotten fool" for i in range(40, 80)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    wrong = next(i for i in range(40) if zlib.crc32(str(i).encode()) % 5)
+    labels = spark.createDataFrame([(i, int(i >= 40 or i == wrong)) for i in texts], "doc_id bigint, toxic int")
+    row = score_toxicity(docs, build_examples(docs, labels)).where(f"doc_id = {wrong}").first()
+    assert row.predicted == 0 and row.evidence and all(e.doc_id != str(wrong) for e in row.evidence)

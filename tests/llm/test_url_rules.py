@@ -23,7 +23,7 @@ def test_equals_plain_loop(spark):
     rng = random.Random(3)
     hosts = ["org", "example.org", "WWW.Example.org", "badexample.org", "a.b.example.org", "x.com", "com", "net", "é.com", "", "org."]
     paths = ["", "/", "/es/", "/es/1", "/en/12", "/en/2", "/fr/x?y=/de/", "/de/#a", "?q=://org/es/", "/es"]
-    urls = [f"http://{rng.choice(hosts)}{rng.choice(paths)}" for _ in range(400)] + [None, "", "no scheme/", "a://b://c/d", "http://x.com/fr/\nz"] + ["https://hot.example.org/es/1"] * 300
+    urls = [f"http://{rng.choice(hosts)}{rng.choice(paths)}" for _ in range(400)] + [None, "", "no scheme/", "a://b://c/d", "http://x.com/fr/\nz", "http://a.org/x\x00y", "\x00://x.com/\x00"] + ["https://hot.example.org/es/1"] * 300
     rules = [*RULES, ("b.example.org", "/e", "allow"), ("x.com", "", "block")]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id bigint, url string, host string")
     got = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, spark.createDataFrame(rules, KINDS)).collect()}

@@ -48,6 +48,8 @@ class ReusingEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.mean_words = mean_words
+        # Some vocabularies have tokens with white space in them; then texts can't be put together from words.
+        self.by_words = self._plain(["ab  ab\nab"])[0] == self._plain(["ab"])[0] * 3
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.names: list[str] | None = None
         self.chunks: dict[str, bytes] = {}
@@ -96,6 +98,8 @@ class ReusingEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
+        if not self.by_words:
+            return self._plain(texts)
         cut = []
         for text in texts:
             data = text.encode()

@@ -22,7 +22,6 @@ WORD_BUCKETS, BINS, RANK = 1 << 15, 16, 8
 STATISTICS = ("words", "distinct_words", "adjacent_repeats", "capitals", "digits", "symbols", "trailing_symbols", "single_bytes", "mean_word", "line_breaks")
 FOLDS, HELD_OUT = 3, 1
 SAMPLE_PER_LABEL = 4_000
-SCORED = "score double, predicted int"
 
 
 def features(batch: pa.RecordBatch, metadata: tuple[str, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,9 +118,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", meta
     """Fit on at most ``most`` labelled documents per label value, none of them from the held-out fold.
 
     Rows are weighted back to the labels' true shares, so scores are probabilities.  Without labels
-    of both kinds every document gets the same score.
+    of both kinds every document gets the same score: that of the only kind, or 0.5 without any label.
     """
-    sample = labelled_sample(docs, labels, label, FOLDS, HELD_OUT, most)
+    sample = labelled_sample(docs.select("doc_id", "text", *metadata), labels, label, FOLDS, HELD_OUT, most)
 
     def sparse(batch: pa.RecordBatch) -> pa.RecordBatch:
         offsets, number, values = features(batch, metadata)
@@ -137,24 +136,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", meta
         n = np.asarray(pc.list_value_length(rows["f"]))
         flat = [np.asarray(pc.list_flatten(rows[c])) for c in ("f", "x")]
         model.fit(np.concatenate([[0], np.cumsum(n)]), *flat, y, weight)
+    else:
+        model.pairs[:] = 0
+        model.bias = 30.0 * (2 * y.mean() - 1) if len(y) else 0.0
     return model
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (score at least 0.5) to every row and keep its columns.
+def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: tuple[str, ...] = (), names: tuple[str, str] = ("score", "predicted")) -> DataFrame:
+    """Add a score (0 to 1) and a prediction (score at least 0.5) to every row and keep its columns.
 
-    Null texts are scored as empty ones, from their structure alone.  Columns named score or
-    predicted are replaced.
+    Null texts are scored as empty ones, from their structure alone.  ``names`` are those of the new
+    columns; columns that have these names already are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("score", "predicted")
+    docs = docs.drop(*names)
 
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
         score = shared.value.score(*features(batch, metadata)).astype(float)
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(score), pa.array((score >= 0.5).astype(np.int32))], names=[*batch.schema.names, "score", "predicted"])
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(score), pa.array((score >= 0.5).astype(np.int32))], names=[*batch.schema.names, *names])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_slices(docs, judge, f"{columns}, {SCORED}")
+    return map_slices(docs, judge, f"{columns}, `{names[0]}` double, `{names[1]}` int")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

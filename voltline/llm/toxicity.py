@@ -172,7 +172,7 @@ def build_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", mos
         lists = [pa.ListArray.from_arrays(offsets, pa.array(a.astype(np.int64))) for a in (term.view(np.int64), times)]
         return pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.string()), batch["y"], *lists], names=["id", "y", "terms", "counts"])
 
-    sample = labelled_sample(docs, labels, label, FOLDS, HELD_OUT, most).select("doc_id", "text", "y")
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, label, FOLDS, HELD_OUT, most).select("doc_id", "text", "y")
     rows = map_slices(sample, count, "id string, y int, terms array<bigint>, counts array<bigint>").toArrow().combine_chunks().sort_by("id")
     share = labels.where(F.col(label).isin(0, 1) & (fold("doc_id", FOLDS) != HELD_OUT)).agg(F.avg(F.col(label).cast("double"))).first()[0]
     n = np.asarray(pc.list_value_length(rows["terms"])).astype(np.int64)
@@ -183,7 +183,7 @@ def build_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", mos
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """Per row: doc_id, ``score`` (0 to 1), ``predicted`` and ``evidence``, the neighbours that voted.
 
-    Texts without any word of the examples, null and empty ones included, get the share of label 1
+    A document that is an example itself has no vote on its own score.  Texts without any word of the examples, null and empty ones included, get the share of label 1
     among examples without words and have no evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -191,7 +191,10 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, term, times = term_counts(batch, shared.value.vocabulary)
         at = np.searchsorted(row, np.arange(batch.num_rows + 1))
-        found = [shared.value.score(*near) for near in shared.value.nearest_of_each(at, term.astype(np.int64), times)]
+        index, found = shared.value, []
+        for doc, (near, similar) in zip(batch["doc_id"].cast(pa.string()).to_pylist(), index.nearest_of_each(at, term.astype(np.int64), times, NEIGHBOURS + 1), strict=True):
+            others = np.flatnonzero([index.ids[a] != doc for a in near])[:NEIGHBOURS]
+            found.append(index.score(near[others], similar[others]))
         kind = pa.list_(pa.struct([("doc_id", pa.string()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s for s, _ in found], pa.float64()), pa.array([int(s >= 0.5) for s, _ in found], pa.int32()), pa.array([e for _, e in found], kind)], names=["doc_id", "score", "predicted", "evidence"])
 

@@ -30,7 +30,8 @@ MOST_RANGES = 4_096
 def with_host_and_path(urls: DataFrame, url_column: str = "url") -> DataFrame:
     """Add ``host`` and ``path``; a null or a text without ``://`` has both empty."""
     url = F.coalesce(F.col(url_column).cast("string"), F.lit(""))
-    rest = F.when(F.instr(url, "://") > 0, F.substring_index(F.regexp_replace(url, r"(?s)^.*?://", "\x00"), "\x00", -1)).otherwise("")
+    mark = F.instr(url, "://")
+    rest = F.when(mark > 0, F.substring(url, mark + 3, 2147483647)).otherwise("")
     rest = F.regexp_extract(rest, r"(?s)^([^?#]*)", 1)
     host = F.regexp_extract(rest, r"(?s)^([^/]*)", 1)
     lowered = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
