@@ -22,13 +22,25 @@ from voltline.llm.shingle_join import similar_groups
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model, fitted on the folder's labels, rejects."""
     model = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), metadata=("n_chars",))
-    return score_quality(docs, model, ("n_chars",)).where("predicted = 1").select(*docs.columns)
+    names = ("quality_score", "quality_predicted")
+    while {c.lower() for c in docs.columns} & set(names):
+        names = tuple(f"{n}_" for n in names)
+    return score_quality(docs, model, ("n_chars",), names).where(F.col(names[1]) == 1).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the smallest id."""
-    surplus = similar_groups(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of similar documents, keep the one with the smallest id.
+
+    Of several rows with the same id and text one stays.
+    """
+    groups = stored(similar_groups(docs), "groups")
+    surplus = groups.where("component_id != doc_id").select("doc_id").distinct()
+    kept = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.head(1):
+        return kept
+    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(single).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
