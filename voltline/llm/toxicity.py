@@ -29,6 +29,7 @@ EXAMPLES_PER_LABEL = 4_000
 NEIGHBOURS, BLOCK = 15, 64
 FIRST_BLOCKS, QUERIES = 8, 64
 COMMON_SHARE = 1 / 8
+SLICE_BYTES = 1 << 20
 PRIOR_EXAMPLES = 5
 PRIOR_VOTES = 0.5
 SCORED = "score double, predicted int, evidence array<struct<doc_id:string,similarity:double,toxic:int>>"
@@ -198,7 +199,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
         kind = pa.list_(pa.struct([("doc_id", pa.string()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s for s, _ in found], pa.float64()), pa.array([int(s >= 0.5) for s, _ in found], pa.int32()), pa.array([e for _, e in found], kind)], names=["doc_id", "score", "predicted", "evidence"])
 
-    return map_slices(docs.select("doc_id", "text"), judge, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {SCORED}")
+    return map_slices(docs.select("doc_id", "text"), judge, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {SCORED}", most=SLICE_BYTES)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
