@@ -195,6 +195,23 @@ def forward_fill(series: DataFrame, key: str = KEY, value: str = "y") -> DataFra
     )
 
 
+def repaired_series(series: DataFrame, max_dev: float = 0.4, weeks: int = 8, key: str = KEY) -> DataFrame:
+    """Gaps and implausible hours replaced by the usual load of that weekday and hour.
+
+    ``usual`` is the median of the original values at the same hour of the ``weeks`` weeks before.  A
+    value further from it than ``max_dev`` times its size is an ``outlier``, a null a ``gap``; both take
+    the usual value, where there is one.  Later hours never change an earlier one's repair."""
+    w = Window.partitionBy(key).orderBy("ts")
+    past = F.array_sort(F.filter(F.array(*[F.lag("y", 168 * k).over(w) for k in range(1, weeks + 1)]), lambda v: v.isNotNull()))
+    rows = series.select(key, "ts", "y", past.alias("_past"))
+    n = F.size("_past")
+    middle = (F.get("_past", F.floor((n - 1) / 2).cast("int")) + F.get("_past", F.floor(n / 2).cast("int"))) / 2
+    far = F.abs(F.col("y") - F.col("usual")) > F.lit(float(max_dev)) * F.abs("usual")
+    status = F.when(F.col("y").isNull(), "gap").when(far, "outlier").otherwise("ok")
+    rows = rows.select(key, "ts", "y", middle.alias("usual")).withColumn("status", status)
+    return rows.withColumn("y_repaired", F.when(F.col("status") == "ok", F.col("y")).otherwise(F.col("usual")))
+
+
 def to_local(series: DataFrame, tz: str = tc.DEFAULT_TZ) -> DataFrame:
     """Adds the wall-clock time and UTC offset; ``ts`` stays, as autumn wall times repeat."""
     return series.withColumn("local_ts", tc.local_wall("ts", tz)).withColumn(

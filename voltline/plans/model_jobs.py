@@ -12,8 +12,9 @@ from voltline.operators.monitoring import band_episodes
 from voltline.operators.scoring import GAIN_EPS, score
 from voltline.plans import DEFAULT_AS_OF
 from voltline.plans.series_jobs import load_prepared_series
-from voltline.session import configure_session, cut_lineage
+from voltline.session import configure_session, cut_lineage, scratch_path
 from voltline.sources import models as md
+from voltline.sources.series_store import append_new
 from voltline.sources.tables import read_table
 
 KEY = "series_id"
@@ -163,7 +164,11 @@ def sarima_backtest(series: DataFrame, spec: FoldSpec, m: int = SARIMA_SEASON) -
 
 
 def backtest_sarima_summary(series: DataFrame, spec: FoldSpec) -> DataFrame:
-    scores, _ = sarima_backtest(series, spec)
+    return summarize_folds(sarima_backtest(series, spec)[0])
+
+
+def summarize_folds(scores: DataFrame) -> DataFrame:
+    """Mean errors of each series' valid folds and the gain of these means over the baseline."""
     s = _summary(scores.withColumnRenamed("gain", "gain_mean"), ["MAE", "sMAPE", "MASE", "MAE_base", "gain_mean", "PI_coverage_pct", "PI_mean_width"])
     pooled = 100.0 * (F.col("MAE_base") - F.col("MAE")) / (F.col("MAE_base") + F.lit(GAIN_EPS))
     return s.where(F.col("folds") > 0).select(
@@ -184,19 +189,53 @@ def backtest_sarima(
     spec = FoldSpec(24, win_days, eval_days, 24, min_train_points=336)
     out = backtest_sarima_summary(load_prepared_series(spark, data_dir, win_days + eval_days), spec)
     if validation_path:
-        recs = md.validation_records(
-            out.withColumnRenamed("gain_pooled", "gain"),
-            tc.ts_literal(tc.python_instant(as_of)),
-            {"train_window_days": win_days, "eval_days": eval_days, "H": 24},
-        )
-        recs.write.mode("append").parquet(validation_path)
+        validation_rows(out, as_of, win_days, eval_days).write.mode("append").parquet(validation_path)
     return out
 
 
+def validation_rows(summary: DataFrame, as_of, win_days: int, eval_days: int) -> DataFrame:
+    """A backtest summary as validation records, with its pooled gain."""
+    settings = {"train_window_days": win_days, "eval_days": eval_days, "H": 24}
+    return md.validation_records(summary.withColumnRenamed("gain_pooled", "gain"), tc.ts_literal(tc.python_instant(as_of)), settings)
+
+
+def _failed(status: DataFrame) -> DataFrame:
+    return status.where(F.col("error").isNotNull()).select(KEY, "cutoff", F.col("test_rows").alias("expected_points"), "error")
+
+
 def sarima_failed_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = FoldSpec(24, 90, 30, 24, min_train_points=336)
-    _, status = sarima_backtest(load_prepared_series(spark, data_dir, 120), spec)
-    return status.where(F.col("error").isNotNull()).select(KEY, "cutoff", F.col("test_rows").alias("expected_points"), "error")
+    return _failed(sarima_backtest(load_prepared_series(spark, data_dir, 120), spec)[1])
+
+
+def refit_models(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    as_of=DEFAULT_AS_OF,
+    win_days: int = 90,
+    eval_days: int = 30,
+    min_gain: float = 5.0,
+) -> DataFrame:
+    """Refit every series, validate the refitted model by backtest, and say which may be published.
+
+    The tables ``models``, ``validations`` and ``failed_folds`` in the folder ``store`` (by default a new
+    one below the checkpoint folder) receive the snapshots of this very fit, the backtest summaries and the
+    causes of folds that could not be fitted.  Earlier rows stay; a rerun for the same ``as_of`` adds none."""
+    series = load_prepared_series(spark, data_dir, win_days + eval_days)
+    params = cut_lineage(refit(series, win_days)[1])
+    scores, status = sarima_backtest(series, FoldSpec(24, win_days, eval_days, 24, min_train_points=336))
+    summary = cut_lineage(summarize_folds(scores))
+    store = store or scratch_path(spark, "refit")
+    at = tc.ts_literal(tc.python_instant(as_of))
+    append_new(snapshot_rows(params, as_of, win_days), f"{store}/models", [KEY, "last_refit"])
+    append_new(validation_rows(summary, as_of, win_days, eval_days), f"{store}/validations", [KEY, "saved_at"])
+    append_new(_failed(status).withColumn("saved_at", at), f"{store}/failed_folds", [KEY, "cutoff", "saved_at"])
+    figures = summary.select(KEY, "MAE", "MAE_base", "folds", F.col("gain_pooled").alias("gain"))
+    return params.select(KEY, at.alias("last_refit"), "phi", "sigma2").join(figures, KEY, "left").select(
+        KEY, "last_refit", "phi", "sigma2", "MAE", "MAE_base", F.coalesce("folds", F.lit(0)).cast("long").alias("folds"), "gain",
+        F.coalesce(F.col("gain") >= min_gain, F.lit(False)).alias("publish"),
+    )
 
 
 def frozen_forecasts(series: DataFrame, params: DataFrame, eval_days: int = 14, win_days: int = 60) -> DataFrame:

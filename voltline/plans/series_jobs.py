@@ -94,6 +94,10 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.forward_fill(load_hourly_series(spark, data_dir))
 
 
+def repaired_series(spark: SparkSession, data_dir: str, max_dev: float = 0.4) -> DataFrame:
+    return S.repaired_series(load_hourly_series(spark, data_dir), max_dev)
+
+
 def to_local(spark: SparkSession, data_dir: str, tz: str = tc.DEFAULT_TZ) -> DataFrame:
     return S.to_local(load_hourly_series(spark, data_dir), tz)
 
@@ -202,6 +206,15 @@ filled AS (
 
 HOURLY_SERIES_SQL = HOURLY_CTE + "SELECT series_id, ts, y FROM series"
 
+REPAIRED_SQL = HOURLY_CTE + """,
+usual AS (
+    SELECT series_id, ts + to_hours(168 * k) AS ts, median(y) AS usual FROM series, range(1, 9) AS r(k) GROUP BY ALL),
+judged AS (
+    SELECT s.series_id, s.ts, s.y, u.usual,
+           CASE WHEN s.y IS NULL THEN 'gap' WHEN abs(s.y - u.usual) > 0.4 * abs(u.usual) THEN 'outlier' ELSE 'ok' END AS status
+    FROM series s LEFT JOIN usual u USING (series_id, ts))
+SELECT *, CASE WHEN status = 'ok' THEN y ELSE usual END AS y_repaired FROM judged"""
+
 LATEST_READINGS_SQL = HOURLY_CTE + "SELECT series_id, ts, value, timezone('UTC', published_at) AS published_at, versions FROM kept"
 
 HOURLY_MEANS_SQL = HOURLY_CTE + "SELECT series_id, ts, y, n_values, n_readings FROM hourly"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltline.sources.series_store import _exists
+from voltline.sources.series_store import append_new
 
 KEY = "series_id"
 DEFAULT_MODEL_NAME = "sarima_exog"
@@ -108,10 +108,7 @@ def model_rows(fits: DataFrame, as_of: Column, m: int = 168, win_days: int = 90)
 def append_models(rows: DataFrame, path: str) -> None:
     """Append snapshots to the model table; earlier ones stay.  A series' snapshot of a time that the
     table has already is not added again, so a rerun changes nothing."""
-    spark = rows.sparkSession
-    if _exists(spark, path):
-        rows = rows.join(spark.read.parquet(path).select(KEY, "last_refit"), [KEY, "last_refit"], "left_anti").select(*rows.columns)
-    rows.write.mode("append").parquet(path)
+    append_new(rows, path, [KEY, "last_refit"])
 
 
 VALIDATION_SCHEMA = (

@@ -78,9 +78,12 @@ def parse_step_time(text, naive_tz: str = "UTC") -> Column:
     return F.when(has_offset, aware).otherwise(naive_instant)
 
 
-def read_forecasts(issued: DataFrame, naive_tz: str = "UTC", tz: str = tc.DEFAULT_TZ) -> DataFrame:
+def read_forecasts(issued: DataFrame, naive_tz: str = "UTC", tz: str = tc.DEFAULT_TZ, agree_on: tuple[str, ...] = ()) -> DataFrame:
     """Stored run rows with step instants; unparseable times dropped; one row per
-    ``(series_id, file_name, ts)`` (values of one source row kept together)."""
+    ``(series_id, file_name, ts)`` (values of one source row kept together).
+
+    With ``agree_on``, instants for which a run's rows differ in these columns are left out, and
+    ``first_ts`` is the run's earliest instant, whether left out or not."""
     rows = issued.select(
         KEY,
         "file_name",
@@ -90,9 +93,13 @@ def read_forecasts(issued: DataFrame, naive_tz: str = "UTC", tz: str = tc.DEFAUL
     ).where(F.col("_ts").isNotNull())
     # several rows for one instant (a repeated wall-clock hour): keep the greatest row as a
     # whole, so the choice is deterministic and the values stay together
-    one = rows.groupBy(KEY, "file_name", "_ts").agg(
-        F.max(F.struct(F.col("_text"), *[F.col(c) for c in FORECAST_COLUMNS])).alias("_v")
-    )
+    greatest = F.max(F.struct(F.col("_text"), *[F.col(c) for c in FORECAST_COLUMNS])).alias("_v")
+    one = rows.groupBy(KEY, "file_name", "_ts")
+    if agree_on:
+        one = one.agg(greatest, F.size(F.collect_set(F.struct(*agree_on))).alias("_versions"))
+        one = one.withColumn("first_ts", F.min("_ts").over(Window.partitionBy(KEY, "file_name"))).where("_versions = 1")
+    else:
+        one = one.agg(greatest)
     issue = issue_columns("file_name", tz)[2]
     return one.select(
         KEY,
@@ -100,6 +107,7 @@ def read_forecasts(issued: DataFrame, naive_tz: str = "UTC", tz: str = tc.DEFAUL
         F.when(F.col("file_name").rlike(r"\.csv$"), issue).alias("issue_ts"),
         F.col("_ts").alias("ts"),
         *[F.col(f"_v.{c}").alias(c) for c in FORECAST_COLUMNS],
+        *(["first_ts"] if agree_on else []),
     )
 
 
