@@ -1,9 +1,10 @@
 """Find personal data and secrets with patterns and a semi-Markov conditional random field.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  A semi-Markov model
-then reads the text around digits and @ signs: it scores whole candidate segments, of bounded length,
-by features of the complete span, and dynamic programming chooses boundaries and types together.
-It adds spans of secrets (keys, tokens, passwords); what the patterns found always stays.
+then scores whole candidate segments, of bounded length, by features of the complete span, and dynamic
+programming chooses boundaries and types together.  It adds spans of secrets (keys, tokens, passwords)
+and of the other kinds in forms that the patterns do not know; what the patterns found always stays.
+It reads every place that can hold an entity: around digits and @ signs, and after ``name=`` or ``name:``.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SEED = re.compile(r"(?<=password=)[0-9a-zA-Z]{8,}|(?<=token = \")[0-9a-f]{16,}|\bAKIA[0-9A-Z]{16}\b")
+PLACE = re.compile(r"[0-9@]\S*+|[:=]\s{0,2}[\"']?\w\S*+")
+CUE = re.compile(r"([A-Za-z_-]*)[\"']?\s{0,2}[:=]\s{0,2}[\"']?\Z")
+SECRET_NAME = re.compile("pass|pwd|secret|token|key|credential|auth", re.IGNORECASE)
 TOKEN = re.compile(r"\w+|[^\w\s]")
 MOST_TOKENS, AROUND = 12, 4
 TEXTS_PER_KIND = 100
@@ -80,30 +84,50 @@ def joined(spans: list[Span]) -> str:
 
 
 def regions(text: str) -> list[list[tuple[int, int]]]:
-    """Token spans of the stretches that may hold an entity: words with a digit or @, and their neighbours."""
-    out, last = [], -1
-    for m in re.finditer(r"[^\s]*[0-9@][^\s]*", text) if re.search("[0-9@]", text) else ():
-        begin = max(m.start() - 40, 0)
-        if out and begin <= last:
+    """Token spans of the stretches that may hold an entity: words from a digit or @ on, words after ``:`` or
+    ``=``, and their neighbours.  Elsewhere there are only words that nothing marks as private."""
+    out: list[list[int]] = []
+    for m in PLACE.finditer(text):
+        begin = max(m.start() - 60, 0)
+        if out and begin <= out[-1][1]:
             out[-1][1] = m.end() + 20
         else:
-            out.append([begin, m.end() + 20])
-        last = m.end() + 20
+            # A word that the stretch would cut is left out, unless it reaches the place itself.
+            space = text.find(" ", begin, m.start()) if begin else -1
+            out.append([max(begin, space + 1), m.end() + 20])
     return [[t.span() for t in TOKEN.finditer(text, a, min(b, len(text)))] for a, b in out]
 
 
-FEATURES = 64
+def cue(text: str, start: int) -> int:
+    """What stands before a segment: nothing special (0), any ``name=`` or ``name:`` (1), one that names a secret (2)."""
+    found = CUE.search(text, max(start - 30, 0), start)
+    return 0 if not found else 2 if SECRET_NAME.search(found.group(1)) else 1
 
 
-def span_features(text: str, tokens: list[tuple[int, int]], i: int, j: int) -> list[int]:
-    """Numbers of the features that hold for the segment of tokens ``i`` to ``j`` (exclusive)."""
+FEATURES = 68
+
+
+def impossible(span: str) -> list[int]:
+    """Numbers of the kinds that a segment cannot be, as it lacks what all of that kind have."""
+    digits = sum("0" <= c <= "9" for c in span)
+    number = digits >= 4 and not any(c.isalpha() for c in span)
+    fits = (
+        "@" in span,
+        number and span.count(".") == 3,
+        number and 14 <= digits <= 19 and luhn(re.sub("[^0-9]", "", span)),
+        number and 9 <= digits <= 15,
+        len(span) >= 6,
+    )
+    return [k for k, fit in enumerate(fits) if not fit]
+
+
+def span_features(text: str, tokens: list[tuple[int, int]], i: int, j: int, before: int) -> list[int]:
+    """Numbers of the features that hold for the segment of tokens ``i`` to ``j`` (exclusive) after the cue ``before``."""
     a, b = tokens[i][0], tokens[j - 1][1]
     span = text[a:b]
     digits = sum("0" <= c <= "9" for c in span)
     letters = sum(c.isalpha() for c in span)
     switches = sum(p.isdigit() != q.isdigit() for p, q in zip(span, span[1:]))
-    before = text[max(a - 10, 0) : a].lower()
-    cue = 0 if before.endswith("password=") else 1 if before.endswith('token = "') else 2 if before.endswith(("=", ": ", '"')) else 3
     return [
         0,
         1 + min((b - a).bit_length(), 7),
@@ -111,13 +135,14 @@ def span_features(text: str, tokens: list[tuple[int, int]], i: int, j: int) -> l
         17 + min(4 * digits // max(b - a, 1), 4),
         22 + (letters > 0) + 2 * (digits > 0),
         26 + min(switches, 7),
-        34 + cue,
+        34 + before,
         38 + ("@" in span) + 2 * (" " in span),
         42 + min(span.count("."), 3),
         46 + (span.isupper()) + 2 * span.islower(),
         50 + (letters > 0 and digits > 0 and b - a >= 12 and j - i == 1),
         52 + min(digits // 4, 5),
         58 + (span[0] == "+") + 2 * (" " in span and letters > 0),
+        62 + before + 3 * (j - i == 1 and b - a >= 8),
     ]
 
 
@@ -133,12 +158,14 @@ class SegmentModel:
         n = len(tokens)
         out = np.full((n + 1, MOST_TOKENS + 1, len(KINDS) + 1), -np.inf)
         held = [[[] for _ in range(MOST_TOKENS + 1)] for _ in range(n + 1)]
+        before = [cue(text, a) for a, _ in tokens]
         for j in range(1, n + 1):
             for size in range(1, min(MOST_TOKENS, j) + 1):
-                held[j][size] = f = span_features(text, tokens, j - size, j)
+                held[j][size] = f = span_features(text, tokens, j - size, j, before[j - size])
                 out[j, size] = self.weights[f].sum(axis=0)
                 if size > 1:
                     out[j, size, OUTSIDE] = -np.inf
+                out[j, size, impossible(text[tokens[j - size][0] : tokens[j - 1][1]])] = -np.inf
         return out, held
 
     def best(self, text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -198,22 +225,53 @@ class SegmentModel:
                     w += rate * g / np.sqrt(h)
 
 
-def known_segments(part: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """The pattern matches and the secrets in well-known forms, as (first token, end token, type)."""
+def known_spans(part: str) -> list[Span]:
+    """The pattern matches and the secrets in well-known forms."""
+    return in_order(base_spans(part) + [(*m.span(), "secret") for m in SEED.finditer(part)])
+
+
+def segments(text: str, tokens: list[tuple[int, int]], spans: list[Span]) -> list[tuple[int, int, int]]:
+    """Spans as (first token, end token, type), without those that overlap an earlier one or that the model
+    cannot have as a segment."""
     truth, free = [], 0
-    for a, b, kind in in_order(base_spans(part) + [(*m.span(), "secret") for m in SEED.finditer(part)]):
+    for a, b, kind in spans:
         held = [i for i, (x, y) in enumerate(tokens) if x < b and y > a]
-        if held and held[0] >= free and len(held) <= MOST_TOKENS:
+        if not held or held[0] < free or len(held) > MOST_TOKENS:
+            continue
+        if KINDS.index(kind) not in impossible(text[tokens[held[0]][0] : tokens[held[-1]][1]]):
             truth.append((held[0], held[-1] + 1, KINDS.index(kind)))
             free = held[-1] + 1
     return truth
 
 
+LETTERS_FOR_DIGITS = str.maketrans("0123456789", "ghijklmnop")
+
+
+def varied(part: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The example with entities in forms that no pattern finds: phone numbers without their country code
+    and named secrets of letters alone."""
+    out, moved, free = "", [], 0
+    for a, b, kind in spans:
+        if a < free:
+            continue
+        entity = part[a:b]
+        if kind == "phone":
+            national = re.sub(r"^\+[0-9]{1,3}[ .-]?(?=[(0-9])", "", entity)
+            entity = national if sum("0" <= c <= "9" for c in national) >= 9 else entity
+        elif kind == "secret" and cue(part, a) == 2:
+            entity = entity.translate(LETTERS_FOR_DIGITS)
+        out += part[free:a]
+        moved.append((len(out), len(out) + len(entity), kind))
+        out, free = out + entity, b
+    return out + part[free:], moved
+
+
 def fit_segments(docs: DataFrame, most: int = TEXTS_PER_KIND) -> SegmentModel:
     """Fit on at most ``most`` stretches with each kind of entity and as many without any, picked by a hash.
 
-    The examples' segments are the pattern matches and secrets in well-known forms.  As every kind has
-    its own share, one that is rare in the corpus is learned as well as a frequent one.
+    The examples' segments are the pattern matches and secrets in well-known forms, and once more the same
+    in other forms (:func:`varied`).  As every kind has its own share, one that is rare in the corpus is
+    learned as well as a frequent one.
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -222,24 +280,26 @@ def fit_segments(docs: DataFrame, most: int = TEXTS_PER_KIND) -> SegmentModel:
             for tokens in regions(text or ""):
                 if 2 <= len(tokens) <= 80:
                     part = text[tokens[0][0] : tokens[-1][1]]
-                    for kind in {k for _, _, k in known_segments(part, [t.span() for t in TOKEN.finditer(part)])} or {OUTSIDE}:
+                    for kind in {KINDS.index(k) for _, _, k in known_spans(part)} or {OUTSIDE}:
                         found[kind].add((zlib.crc32(part.encode()), part))
         out = [(kind, h, part) for kind, parts in enumerate(found) for h, part in nsmallest(most, parts)]
         return pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.string()))], names=["kind", "h", "part"])
 
-    rows = map_slices(docs.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9@]")), cut, "kind int, h bigint, part string")
+    rows = map_slices(docs.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9@:=]")), cut, "kind int, h bigint, part string")
     picked = rows.distinct().withColumn("at", F.row_number().over(Window.partitionBy("kind").orderBy("h", "part"))).where(F.col("at") <= most)
     examples = []
     for _, part in sorted({(row.h, row.part) for row in picked.collect()}):
-        tokens = [t.span() for t in TOKEN.finditer(part)]
-        examples.append((part, tokens, known_segments(part, tokens)))
+        spans = known_spans(part)
+        for text, held in dict([(part, spans), varied(part, spans)]).items():
+            tokens = [t.span() for t in TOKEN.finditer(text)]
+            examples.append((text, tokens, segments(text, tokens, held)))
     model = SegmentModel()
     model.fit(examples)
     return model
 
 
 def all_spans(text: str, model: SegmentModel) -> list[Span]:
-    """Pattern matches and the model's secrets that touch none of them."""
+    """Pattern matches and the model's segments that touch none of them."""
     base = base_spans(text)
     more = []
     for tokens in regions(text):
@@ -248,8 +308,8 @@ def all_spans(text: str, model: SegmentModel) -> list[Span]:
             piece = tokens[at : at + 400 + MOST_TOKENS]
             for i, j, k in model.best(text, piece) if piece else ():
                 a, b = piece[i][0], piece[j - 1][1]
-                if KINDS[k] == "secret" and not any(x < b and y > a for x, y, _ in base + more):
-                    more.append((a, b, "secret"))
+                if not any(x < b and y > a for x, y, _ in base + more):
+                    more.append((a, b, KINDS[k]))
     return in_order(base + more)
 
 
@@ -260,7 +320,7 @@ def find_personal_data(docs: DataFrame, model: SegmentModel) -> DataFrame:
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [t or "" for t in batch["text"].to_pylist()]
-        some = [bool(re.search("[0-9@]", t)) for t in texts]
+        some = [bool(re.search("[0-9@:=]", t)) for t in texts]
         columns = [[f(t) if s else [] for t, s in zip(texts, some, strict=True)] for f in (base_spans, lambda t: all_spans(t, shared.value))]
         return pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array([[dict(zip("bek", s)) | {"kind": s[2]} for s in row] for row in c], kind) for c in columns)], names=["doc_id", "base", "found"])
 
@@ -277,7 +337,7 @@ def redact(docs: DataFrame, model: SegmentModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def clean(text: str | None) -> str | None:
-        if not text or not re.search("[0-9@]", text):
+        if not text or not re.search("[0-9@:=]", text):
             return text
         out, free = [], 0
         for a, b, kind in all_spans(text, shared.value):
