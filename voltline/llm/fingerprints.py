@@ -139,18 +139,19 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document of a corpus folder and an edit of it, and compare the fingerprints.
 
     ``near_edited`` and ``near_next`` are the likeness to the edited text's and the next document's
-    fingerprint; ``n_near`` counts the other fingerprints of the corpus within the search radius.
+    fingerprint; ``n_near_identical`` counts the other fingerprints
+    of the corpus within the search radius, which edits of a word or more mostly exceed.
     That radius holds nearly identical texts only: one changed word in a few hundred often exceeds it.
     """
     found = stored(edited_fingerprints(spark.read.parquet(f"{data_dir}/documents.parquet")), "fingerprints")
     following = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     pairs = near_pairs(found)
-    near = pairs.select("a").union(pairs.select("b")).groupBy(F.col("a").alias("fingerprint")).agg(F.count("*").alias("n_near"))
+    near = pairs.select("a").union(pairs.select("b")).groupBy(F.col("a").alias("fingerprint")).agg(F.count("*").alias("n_near_identical"))
     joined = found.join(following, "next_id", "left").join(near, "fingerprint", "left")
     next_print = F.coalesce("next_fingerprint", F.lit("0" * 32))
     return joined.withColumn("next_fingerprint", next_print).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),
-        F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
+        F.coalesce("n_near_identical", F.lit(0)).cast("long").alias("n_near_identical"),
     )
