@@ -139,8 +139,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document of a corpus folder and an edit of it, and compare the fingerprints.
 
     ``near_edited`` and ``near_next`` are the likeness to the edited text's and the next document's
-    fingerprint; ``n_near_identical`` counts the other fingerprints
-    of the corpus within the search radius, which edits of a word or more mostly exceed.
+    fingerprint; ``n_near_identical`` counts the other fingerprints of the corpus within the search radius.
     That radius holds nearly identical texts only: one changed word in a few hundred often exceeds it.
     """
     found = stored(edited_fingerprints(spark.read.parquet(f"{data_dir}/documents.parquet")), "fingerprints")
