@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltline.functions import timecols as tc
@@ -55,23 +55,29 @@ def data_quality(
 def data_quality_from_hourly(
     hourly: DataFrame, as_of, last_days: int = 90, tz: str = tc.DEFAULT_TZ, key: str = KEY
 ) -> DataFrame:
-    """:func:`data_quality` in one pass over the hour grid built from :func:`hourly_stats`
-    output: the grid carries the reading counts, so the raw readings are scanned once."""
-    from pyspark.sql import Window
+    """:func:`data_quality` in one pass over :func:`hourly_stats` output.
 
-    from voltline.operators.series import _grid
-
-    # untrimmed grid: readings in trailing unpublished hours still count as duplicates; the
-    # series' last hour is its last hour with a value (its grid end when it has none)
-    grid = _grid(hourly, key, trim=False, extra=["n_raw", "n_readings"])
+    Each series' days are reduced to one number with a bit for every hour that has a value, so a task
+    holds days instead of hours.  Hours without a row are missing too."""
+    known = F.col("y").isNotNull()
+    days = hourly.groupBy(key, F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).alias("_day")).agg(
+        F.coalesce(F.bit_or(F.when(known, F.call_function("shiftleft", F.lit(1), F.hour("ts")))), F.lit(0)).alias("_hours"),
+        F.max(F.when(known, F.col("ts"))).alias("_value"),
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_end"),
+        (F.sum("n_raw") - F.sum("n_readings")).alias("_dups"),
+    )
+    # untrimmed: readings in trailing unpublished hours still count as duplicates; the series' last
+    # hour is its last hour with a value (its last row when it has none)
     whole = Window.partitionBy(key)
-    last = F.coalesce(F.max(F.when(F.col("y").isNotNull(), F.col("ts"))).over(whole), F.max("ts").over(whole))
-    g = grid.withColumn("_L", last)
-    in_window = (F.col("ts") >= tc.plus_hours(F.col("_L"), -24 * int(last_days))) & (F.col("ts") <= F.col("_L"))
+    g = days.withColumn("_L", F.coalesce(F.max("_value").over(whole), F.max("_end").over(whole)))
+    begin = tc.plus_hours("_L", -24 * int(last_days))
+    ahead = F.col("_day") - F.floor(F.unix_micros(begin) / F.lit(86_400_000_000))
+    inside = F.when(ahead > 0, F.col("_hours")).when(ahead == 0, F.call_function("shiftright", F.col("_hours"), F.hour(begin)))
     agg = g.groupBy(key).agg(
         F.max("_L").alias("_L"),
-        F.count_if(in_window & F.col("y").isNull()).alias("missing_last"),
-        (F.sum("n_raw") - F.sum("n_readings")).alias("_dups"),
+        (tc.hours_between(F.max("_L"), F.greatest(F.min("_first"), F.max(begin))) + 1 - F.coalesce(F.sum(F.bit_count(inside)), F.lit(0))).alias("missing_last"),
+        F.sum("_dups").alias("_dups"),
     )
     expected = 24 * int(last_days)
     return agg.select(
