@@ -10,6 +10,7 @@ from voltline.operators import profiles as pr
 from voltline.operators import series as S
 from voltline.plans.series_jobs import HOURLY_CTE as _HOURLY_CTE
 from voltline.plans.series_jobs import load_hourly_series
+from voltline.session import cut_lineage
 
 KEY = "series_id"
 
@@ -39,14 +40,17 @@ def history_profiles(spark: SparkSession, data_dir: str, date_from=None, date_to
     """Whole exploration view per series, one long table: the three profiles as
     ``(profile, slot, y_mean, y_mean_prev)`` rows, with the series' holiday count in range and
     the trend means of its latest selected hour."""
-    series = S.filter_local_dates(load_hourly_series(spark, data_dir), date_from, date_to)
-    periods = S.prior_year_window(load_hourly_series(spark, data_dir), date_from, date_to)
+    # Both are read several times, so the series and the sums of its profiles are made once and stored.
+    hourly = cut_lineage(load_hourly_series(spark, data_dir))
+    series = S.filter_local_dates(hourly, date_from, date_to)
+    cells = cut_lineage(pr.profile_cells(S.prior_year_window(hourly, date_from, date_to)))
     parts = []
     for name, slot in (("week_hour", "h_w"), ("weekday", "dow"), ("month", "month")):
-        parts.append(pr.profile(periods, slot).select(KEY, F.lit(name).alias("profile"), F.col(slot).alias("slot"), "y_mean", "y_mean_prev"))
+        parts.append(pr.profile_of_cells(cells, slot).select(KEY, F.lit(name).alias("profile"), F.col(slot).alias("slot"), "y_mean", "y_mean_prev"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     hols = cal.holidays_in_range(series).groupBy(KEY).agg(F.count(F.lit(1)).alias("holidays_in_range"))
-    trend = pr.trend_means(series).groupBy(KEY).agg(
+    # The latest hour's means reach back 168 rows.
+    trend = pr.trend_means(S.latest_rows(series, 168)).groupBy(KEY).agg(
         F.max_by("mean_24", "ts").alias("latest_mean_24"), F.max_by("mean_168", "ts").alias("latest_mean_168")
     )
     return out.join(hols, KEY, "left").join(trend, KEY, "left").withColumn(
