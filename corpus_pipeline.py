@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from voltline.llm.batches import stored
 from voltline.llm.bpe_reuse import encode_documents
 from voltline.llm.decontamination import NEAR_SLOP, contamination
+from voltline.llm.id_filter import split_by_id
 from voltline.llm.personal_data import fit_segments, redact
 from voltline.llm.quality import fit_quality, score_quality
 from voltline.llm.shingle_join import similar_groups
@@ -35,18 +36,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     groups = stored(similar_groups(docs), "groups")
     surplus = groups.where("component_id != doc_id").select("doc_id").distinct()
-    kept = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    _, kept = split_by_id(docs, surplus)
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if not repeated.head(1):
         return kept
-    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(single).select(*docs.columns)
+    several, single = split_by_id(kept, repeated)
+    return single.unionByName(several.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the folder's benchmark, also with a word inserted."""
     found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), near_slop=NEAR_SLOP)
-    return docs.join(found.where("contaminated or near_contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return split_by_id(docs, stored(found.where("contaminated or near_contaminated").select("doc_id").distinct(), "contaminated"))[1]
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

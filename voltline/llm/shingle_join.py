@@ -252,8 +252,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     hubs = entries.groupBy("part").applyInArrow(_hubs, "hub bigint, key bigint").distinct()
     sets = profile.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.first("sketch").alias("sketch"))
     hubs = stored(hubs, "hubs")
-    members = hubs.union(hubs.select("hub", "hub").distinct()).join(sets.select("key", "n", "sketch"), "key")
-    blocks = _in_blocks(members, "hub", F.count("*") / SETS_PER_BLOCK)
+    # Blocks are dealt by keys alone; sketches, and later the sets, join afterwards and are shuffled less often.
+    members = hubs.union(hubs.select("hub", "hub").distinct())
+    blocks = _in_blocks(members, "hub", F.count("*") / SETS_PER_BLOCK).join(sets.select("key", "n", "sketch"), "key")
     possible = components(blocks.groupBy("hub", "x", "y").applyInArrow(_possible, "a bigint, b bigint"))
 
     chosen = stored(possible.select(F.col("node").alias("key"), F.col("root").alias("cluster")).join(sets.select("key", "doc_id", "n"), "key"), "clusters")
@@ -272,11 +273,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         packed = pa.array([found[offsets[i] : offsets[i + 1]].tobytes() for i in hit], pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(keys[hit]), packed], names=["doc_id", "key", "shingles"])
 
-    clustered = map_slices(docs, chosen_sets, "doc_id bigint, key bigint, shingles binary").join(chosen.select("doc_id", "key", "cluster"), ["doc_id", "key"])
-    sizes = chosen.groupBy("cluster").agg(F.greatest(F.lit(1), F.ceil(F.sum("n") / SHINGLES_PER_BLOCK)).cast("int").alias("c"))
-    own = clustered.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("key"), "c")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("c") - 1)))
-    own = own.select("cluster", "key", "shingles", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    linked = components(own.groupBy("cluster", "x", "y").applyInArrow(_links, "a bigint, b bigint"))
+    places = _in_blocks(chosen, "cluster", F.sum("n") / SHINGLES_PER_BLOCK).select("doc_id", "key", "cluster", "x", "y")
+    clustered = map_slices(docs, chosen_sets, "doc_id bigint, key bigint, shingles binary").join(places, ["doc_id", "key"])
+    linked = components(clustered.groupBy("cluster", "x", "y").applyInArrow(_links, "a bigint, b bigint"))
     names = sets.select("key", "doc_id").join(linked.select(F.col("node").alias("key"), "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = names.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     by_key = names.join(smallest, "root").select("key", "component_id")
